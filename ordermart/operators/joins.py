@@ -1,0 +1,26 @@
+"""Join helpers.
+
+A broadcast hint is only given after the side's row count has been checked
+against a bound; beyond it the join is left to the planner (sort-merge, or a
+broadcast chosen by adaptive execution from runtime statistics).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a hinted broadcast side may hold.  A calendar of 270 years or a few
+# hundred thousand labels stays far below executor memory.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs a limited count, so it never scans more than
+    ``max_rows + 1`` rows of the side.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
