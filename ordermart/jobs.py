@@ -15,12 +15,16 @@ import threading
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.operators.keys import add_row_id, with_surrogate_key
+from ordermart.plans import checks as C
 from ordermart.plans import dimensions as D
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
 from ordermart.plans.star import Star, build_dimensions, star_from_dimensions
-from ordermart.sources.tables import Sources, read_sources
+from ordermart.sources import schemas as S
+from ordermart.sources.tables import Sources, conform, read_sources
 
 _STAR_LOCK = threading.Lock()
 _STARS: dict[tuple[str, str], Star] = {}
@@ -197,3 +201,56 @@ def payment_mix_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_reviews_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.state_reviews_star(star(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checks and reconciliation
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.unique_key_violations(sources(spark, data_dir).by_name())
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.foreign_key_violations(sources(spark, data_dir).by_name())
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.not_null_violations(sources(spark, data_dir).by_name())
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.domain_violations(sources(spark, data_dir).by_name())
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.table_row_counts(spark, sources(spark, data_dir).by_name())
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.reconcile_counts(sources(spark, data_dir), star(spark, data_dir))
+
+
+def reconcile_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.reconcile_sums(sources(spark, data_dir), star(spark, data_dir))
+
+
+def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.reconcile_report(sources(spark, data_dir), star(spark, data_dir))
+
+
+def audit_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.audit_null_keys(star(spark, data_dir))
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense keys 1..n for the distinct buyers (customer_unique_id)."""
+    buyers = sources(spark, data_dir).customers.select("customer_unique_id").where(
+        F.col("customer_unique_id").isNotNull()
+    ).distinct()
+    return with_surrogate_key(buyers, ["customer_unique_id"], "buyer_key").select("customer_unique_id", "buyer_key")
+
+
+def load_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every geolocation feed row with a generated id; repeated rows kept."""
+    feed = sources(spark, data_dir).geolocation
+    return conform(add_row_id(feed.select(*S.GEOLOCATION.feed_columns), "geolocation_id"), S.GEOLOCATION)

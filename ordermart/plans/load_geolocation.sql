@@ -1,0 +1,4 @@
+-- Every geolocation row with a dense id in the order of its columns.
+SELECT row_number() OVER (ORDER BY geolocation_zip_code_prefix NULLS FIRST, geolocation_lat NULLS FIRST, geolocation_lng NULLS FIRST, geolocation_city NULLS FIRST, geolocation_state NULLS FIRST) AS geolocation_id,
+       geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state
+FROM geolocation
