@@ -103,3 +103,21 @@ def haversine_km(lat1: str | Column, lng1: str | Column, lat2: str | Column, lng
     dl = F.radians(col(lng2)) - F.radians(col(lng1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def exact_int_ratio(num: str | Column, den: str | Column, places: int) -> Column:
+    """``num / den`` for integral values of any size, rounded once (half away from zero) to ``places``.
+
+    Uses only exact decimal operations: with N = |num| * 10^places and D = den,
+    the rounded quotient is (2N + D - (2N + D) mod 2D) / 2D.  NULL when ``den``
+    is 0 or NULL.
+    """
+    n = col(num).cast("decimal(30,0)")
+    d = col(den).cast("decimal(30,0)")
+    big_n = F.abs(n) * F.lit(10**places).cast("decimal(8,0)")
+    a = (F.lit(2) * big_n + d).cast("decimal(38,0)")
+    b = (F.lit(2) * d).cast("decimal(38,0)")
+    safe_b = F.when(b > 0, b)
+    q = F.try_divide(a - a % F.coalesce(safe_b, F.lit(1)), safe_b)
+    signed = F.signum(n).cast("decimal(1,0)") * q
+    return (signed / F.lit(10**places)).cast(f"decimal(20,{places})")

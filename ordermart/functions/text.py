@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Words are maximal runs of Unicode letters and decimal digits.
@@ -25,7 +26,7 @@ def strip_marks(text: str) -> str:
     return "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.category(ch).startswith("M"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _strip_marks_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: strip_marks(v) if isinstance(v, str) else None)
 

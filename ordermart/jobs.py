@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.keys import add_row_id, with_surrogate_key
+from ordermart.plans import analytics as A
 from ordermart.plans import checks as C
+from ordermart.plans import geo as G
+from ordermart.plans import reviews as R
 from ordermart.plans import dimensions as D
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
@@ -254,3 +257,98 @@ def load_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geolocation feed row with a generated id; repeated rows kept."""
     feed = sources(spark, data_dir).geolocation
     return conform(add_row_id(feed.select(*S.GEOLOCATION.feed_columns), "geolocation_id"), S.GEOLOCATION)
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def monthly_gmv_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.monthly_gmv_growth(sources(spark, data_dir))
+
+
+def purchase_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.purchase_hour_heatmap(sources(spark, data_dir))
+
+
+def gmv_rollup_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.gmv_rollup_state_category(sources(spark, data_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.buyer_cohort_retention(sources(spark, data_dir))
+
+
+def new_vs_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.new_vs_returning_buyers(sources(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.rfm_scores(sources(spark, data_dir))
+
+
+def seller_gmv_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.seller_gmv_pareto(sources(spark, data_dir))
+
+
+def seller_rank_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.seller_rank_by_state(sources(spark, data_dir))
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.seller_scorecard(sources(spark, data_dir))
+
+
+def shipping_limit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.shipping_limit_compliance(sources(spark, data_dir))
+
+
+def route_delivery_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.route_delivery_matrix(sources(spark, data_dir))
+
+
+def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.order_timeline_anomalies(sources(spark, data_dir))
+
+
+def payment_item_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.payment_item_mismatch(sources(spark, data_dir))
+
+
+def open_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.open_overdue_orders(sources(spark, data_dir))
+
+
+def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.installment_profile(sources(spark, data_dir))
+
+
+def category_translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_translation_coverage(sources(spark, data_dir))
+
+
+def review_comment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_comment_stats(sources(spark, data_dir))
+
+
+def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_word_counts(sources(spark, data_dir))
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_response_time(sources(spark, data_dir))
+
+
+def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.zip_centroids(sources(spark, data_dir).geolocation)
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.city_spelling_variants(sources(spark, data_dir).geolocation)
+
+
+def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.seller_customer_distance(sources(spark, data_dir))
+
+
+def freight_per_km_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.freight_per_km_by_route(sources(spark, data_dir))
