@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.keys import add_row_id, with_surrogate_key
 from ordermart.plans import analytics as A
+from ordermart.plans import approx as AP
 from ordermart.plans import checks as C
 from ordermart.plans import geo as G
+from ordermart.plans import pipelines as P
 from ordermart.plans import reviews as R
+from ordermart.plans import storage as ST
 from ordermart.plans import dimensions as D
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
 from ordermart.plans.star import Star, build_dimensions, star_from_dimensions
+from ordermart.session import new_work_dir
 from ordermart.sources import schemas as S
-from ordermart.sources.tables import Sources, conform, read_sources
+from ordermart.sources.tables import Sources, conform, read_sources, table_path
+from ordermart.streaming import feeds as SF
 
 _STAR_LOCK = threading.Lock()
 _STARS: dict[tuple[str, str], Star] = {}
@@ -352,3 +357,101 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_per_km_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.freight_per_km_by_route(sources(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_buyers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_buyers_per_month(sources(spark, data_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_delivery_quantiles(sources(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_price_quantiles(sources(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.heavy_hitter_products(sources(spark, data_dir))
+
+
+# ---------------------------------------------------------------- writing tables and whole jobs
+#
+# These jobs write below a new folder of the session's shared work folder
+# (``spark.checkpoint.dir``) and return what they wrote, read back.
+
+
+def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a table with the item lines and return it read back."""
+    return ST.replace_table(sources(spark, data_dir).items, new_work_dir(spark, "overwrite_table"), "order_items")
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the item lines partitioned by purchase month, sorted by order_id; return them read back."""
+    s = sources(spark, data_dir)
+    return ST.write_clustered_items(s.items, s.orders, new_work_dir(spark, "clustered_write"))
+
+
+def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column statistics of the item lines, stored with a written copy of the table."""
+    base = new_work_dir(spark, "table_stats")
+    ST.replace_table(sources(spark, data_dir).items, base, "order_items")
+    return ST.store_table_stats(spark, base, "order_items")
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the star from the source tables; returns the reconciliation report."""
+    return P.build_star(spark, sources(spark, data_dir), new_work_dir(spark, "star"))
+
+
+def answer_all_questions(spark: SparkSession, data_dir: str, layer: str = "rel") -> DataFrame:
+    """Answer the ten questions on the chosen layer (``rel`` or ``star``) and write every result set."""
+    chosen = star(spark, data_dir) if layer == "star" else sources(spark, data_dir)
+    return P.answer_all_questions(spark, chosen, new_work_dir(spark, f"answers_{layer}"))
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each job reads the given table as a file stream, runs until the feed is
+# drained (``availableNow``), and returns the table the stream maintains.
+# Checkpoint and output go to a new folder of the shared work folder.
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = new_work_dir(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "ingest_orders")
+    return SF.ingest_orders(spark, table_path(data_dir, "shop_orders"), target, ck)
+
+
+def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "daily_orders")
+    return SF.daily_orders(spark, table_path(data_dir, "shop_orders"), target, ck)
+
+
+def stream_weekly_seller_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "weekly_seller_gmv")
+    orders = sources(spark, data_dir).orders
+    return SF.weekly_seller_gmv(spark, table_path(data_dir, "order_items"), orders, target, ck)
+
+
+def stream_review_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, ck = _stream_dirs(spark, "review_latest")
+    return SF.review_latest(spark, table_path(data_dir, "order_reviews"), target, ck)
+
+
+def incremental_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    base, ck = _stream_dirs(spark, "order_measures")
+    feeds = {
+        "items": table_path(data_dir, "order_items"),
+        "payments": table_path(data_dir, "order_payments"),
+        "reviews": table_path(data_dir, "order_reviews"),
+    }
+    SF.incremental_order_measures(spark, feeds, base, ck)
+    return SF.read_order_measures(spark, base, sources(spark, data_dir).orders)

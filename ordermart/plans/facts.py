@@ -103,7 +103,7 @@ def payment_label(has_rows: Column, lo: Column, hi: Column) -> Column:
     )
 
 
-def _with_payment_summary(orders: DataFrame, totals: DataFrame) -> DataFrame:
+def with_payment_summary(orders: DataFrame, totals: DataFrame) -> DataFrame:
     joined = orders.join(totals.withColumn("_has_pay", F.lit(True)), "order_id", "left")
     return joined.withColumn(
         "payment_total", F.coalesce(F.col("_paid"), F.lit(0)).cast("decimal(12,2)")
@@ -115,7 +115,7 @@ def _with_payment_summary(orders: DataFrame, totals: DataFrame) -> DataFrame:
 
 def payment_summary(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order: payment_total (0.00 if none) and primary_payment_type."""
-    return _with_payment_summary(orders.select("order_id"), payment_totals(payments))
+    return with_payment_summary(orders.select("order_id"), payment_totals(payments))
 
 
 # ---------------------------------------------------------------- delivery
@@ -173,7 +173,7 @@ def fact_order(src: Sources, dims: Dimensions) -> DataFrame:
         .join(_date_lookup(cal, "estimated_delivery_date_key", "_edate"), "_edate", "left")
     )
     with_items = dated.join(item_totals(src.items), "order_id", "left")
-    with_pay = _with_payment_summary(with_items, payment_totals(src.payments))
+    with_pay = with_payment_summary(with_items, payment_totals(src.payments))
     labelled = with_pay.join(
         ptypes.select(
             F.col("payment_type").alias("primary_payment_type"),
