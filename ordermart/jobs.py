@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from ordermart.operators.keys import add_row_id, with_surrogate_key
 from ordermart.plans import analytics as A
 from ordermart.plans import approx as AP
+from ordermart.plans import baskets as B
 from ordermart.plans import checks as C
 from ordermart.plans import geo as G
+from ordermart.plans import models as M
 from ordermart.plans import pipelines as P
 from ordermart.plans import reviews as R
 from ordermart.plans import storage as ST
@@ -455,3 +457,33 @@ def incremental_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     SF.incremental_order_measures(spark, feeds, base, ck)
     return SF.read_order_measures(spark, base, sources(spark, data_dir).orders)
+
+
+# ---------------------------------------------------------------- baskets
+
+
+def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.category_cooccurrence(sources(spark, data_dir))
+
+
+def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.frequent_category_sets(sources(spark, data_dir))
+
+
+# ---------------------------------------------------------------- learned scores
+
+
+def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.delivery_days_model(sources(spark, data_dir))
+
+
+def low_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.low_review_classifier(sources(spark, data_dir))
+
+
+def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.review_text_sentiment(sources(spark, data_dir))
+
+
+def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.buyer_segments(sources(spark, data_dir))
