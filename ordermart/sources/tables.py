@@ -1,15 +1,13 @@
 """Reading the source layer from Parquet.
 
 A source layer is a folder holding one Parquet dataset per table, named
-``<table>.parquet``.  Reads select the declared columns and cast them to the
-declared types, so a wider file or a looser type still yields the spec's
-schema; Catalyst prunes the columns a query does not use before the scan.
+``<table>.parquet``.  Reads give the declared schema to the scan, so no
+footers are inferred on the driver and Catalyst prunes the columns a query
+does not use before the scan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,55 +26,67 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, spec: S.TableSpec) -> DataFrame:
-    """Read one source table with its declared schema."""
-    df = spark.read.parquet(table_path(base, spec.name))
-    present = set(df.columns)
-    cols = [c for c in spec.columns if c in present]
-    return conform(df, spec, cols)
+    """Read one source table with its declared feed schema (no footer inference on the driver).
+
+    Generated columns (such as the geolocation id) are not part of the feed
+    and are left out.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([f for f in spec.schema.fields if f.name not in spec.generated])
+    return spark.read.schema(schema).parquet(table_path(base, spec.name))
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The nine source tables.  ``reviews`` is the staged feed, before reduction."""
-
-    orders: DataFrame
-    customers: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    translation: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    geolocation: DataFrame
+    """The nine source tables of a folder, each opened on first use.
+
+    ``reviews`` is the staged review feed, before reduction.  Tables can also
+    be given directly (for instance after validation or from another store).
+    """
+
+    _FIELDS = {
+        "orders": S.ORDERS,
+        "customers": S.CUSTOMERS,
+        "sellers": S.SELLERS,
+        "products": S.PRODUCTS,
+        "translation": S.CATEGORY_TRANSLATION,
+        "items": S.ORDER_ITEMS,
+        "payments": S.ORDER_PAYMENTS,
+        "reviews": S.ORDER_REVIEWS,
+        "geolocation": S.GEOLOCATION,
+    }
+
+    def __init__(self, spark: SparkSession | None = None, base: str | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self._FIELDS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._spark = spark
+        self._base = base
+        self._tables: dict[str, DataFrame] = dict(tables)
+
+    def _get(self, field: str) -> DataFrame:
+        if field not in self._tables:
+            if self._spark is None or self._base is None:
+                raise KeyError(f"table {field} was not given")
+            spec = self._FIELDS[field]
+            self._tables[field] = read_table(self._spark, self._base, spec)
+        return self._tables[field]
+
+    orders = property(lambda self: self._get("orders"))
+    customers = property(lambda self: self._get("customers"))
+    sellers = property(lambda self: self._get("sellers"))
+    products = property(lambda self: self._get("products"))
+    translation = property(lambda self: self._get("translation"))
+    items = property(lambda self: self._get("items"))
+    payments = property(lambda self: self._get("payments"))
+    reviews = property(lambda self: self._get("reviews"))
+    geolocation = property(lambda self: self._get("geolocation"))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "shop_orders": self.orders,
-            "customers": self.customers,
-            "sellers": self.sellers,
-            "products": self.products,
-            "category_translation": self.translation,
-            "order_items": self.items,
-            "order_payments": self.payments,
-            "order_reviews": self.reviews,
-            "geolocation": self.geolocation,
-        }
+        """All nine tables by their table names."""
+        return {spec.name: self._get(field) for field, spec in self._FIELDS.items()}
 
 
 def read_sources(spark: SparkSession, base: str) -> Sources:
-    """Lazily open the nine source tables under ``base``."""
-
-    def rd(spec: S.TableSpec) -> DataFrame:
-        return read_table(spark, base, spec)
-
-    return Sources(
-        orders=rd(S.ORDERS),
-        customers=rd(S.CUSTOMERS),
-        sellers=rd(S.SELLERS),
-        products=rd(S.PRODUCTS),
-        translation=rd(S.CATEGORY_TRANSLATION),
-        items=rd(S.ORDER_ITEMS),
-        payments=rd(S.ORDER_PAYMENTS),
-        reviews=rd(S.ORDER_REVIEWS),
-        geolocation=rd(S.GEOLOCATION),
-    )
+    """The nine source tables under ``base``, each opened lazily on first use."""
+    return Sources(spark, base)
