@@ -70,6 +70,16 @@ def star(spark: SparkSession, data_dir: str) -> Star:
         return built
 
 
+def drop_star(spark: SparkSession, data_dir: str) -> None:
+    """Forget and unpersist the star built for ``data_dir`` in this session (it is rebuilt on next use)."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    with _STAR_LOCK:
+        built = _STARS.pop(key, None)
+    if built is not None:
+        for df in built.by_name().values():
+            df.unpersist()
+
+
 # ---------------------------------------------------------------- building blocks
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
+from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.ordered import with_rank_and_running_sum
 from ordermart.plans import facts as Fx
 from ordermart.plans.questions import item_categories
@@ -325,7 +326,7 @@ def installment_profile(src: Sources) -> DataFrame:
 def category_translation_coverage(src: Sources) -> DataFrame:
     """Product categories without an exact translation, with their products, item lines and revenue."""
     untranslated = src.products.where(F.col("product_category_name").isNotNull()).join(
-        F.broadcast(src.translation.select("product_category_name")), "product_category_name", "left_anti"
+        broadcast_if_small(src.translation.select("product_category_name")), "product_category_name", "left_anti"
     )
     products = untranslated.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products"))
     per_product = src.items.groupBy("product_id").agg(

@@ -30,7 +30,7 @@ CANCELED = "canceled"
 
 def item_categories(src: Sources) -> DataFrame:
     """Item lines with their reporting category; lines without a category are dropped."""
-    english = F.broadcast(src.translation.select("product_category_name", "product_category_name_english"))
+    english = broadcast_if_small(src.translation.select("product_category_name", "product_category_name_english"))
     products = src.products.select("product_id", "product_category_name").join(
         english, "product_category_name", "left"
     )
