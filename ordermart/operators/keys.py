@@ -13,6 +13,9 @@ inside a partition is fully determined by the ordering columns (ties only
 between identical rows), so recomputation after a lost executor assigns the
 same keys.  The offset table has one row per partition: its size is bounded
 by the partition count, which makes broadcasting it safe at any data size.
+
+Row ids whose values need only be distinct (:func:`add_row_id`) skip the
+range shuffle and number the rows where they already are.
 """
 
 from __future__ import annotations
@@ -65,6 +68,29 @@ def with_surrogate_key(
     return keyed.select(name, *df.columns)
 
 
-def add_row_id(df: DataFrame, name: str, num_partitions: int | None = None) -> DataFrame:
-    """Give every row a distinct, dense 64-bit id; repeated rows are kept and get their own ids."""
-    return with_surrogate_key(df, list(df.columns), name, "bigint", num_partitions)
+def add_row_id(df: DataFrame, name: str) -> DataFrame:
+    """Give every row a distinct, dense 64-bit id (1..n); repeated rows are kept and get their own ids.
+
+    Ids follow the rows' current partitions, so no shuffle is needed and a
+    value repeated across a third of the table costs nothing extra.  The rows
+    are tagged with (partition, position) and checkpointed to the session's
+    checkpoint folder first, so the count pass and the numbering pass read
+    the same tagged rows even if a task is recomputed.
+    """
+    from ordermart.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    tagged = (
+        df.withColumn(_PID, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = counts.select(
+        _PID,
+        F.sum("__rows").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("__offset"),
+    ).fillna(0, subset=["__offset"])
+    keyed = tagged.join(F.broadcast(offsets), _PID, "inner").withColumn(
+        name, (F.col("__offset") + F.col(_POS) + F.lit(1)).cast("bigint")
+    )
+    return keyed.select(name, *df.columns)

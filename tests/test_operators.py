@@ -35,9 +35,24 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
 
 
 def test_row_ids_keep_repeated_rows(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("a", 1)], "s string, n int")
-    ids = [r["rid"] for r in add_row_id(df, "rid", num_partitions=3).collect()]
-    assert sorted(ids) == [1, 2, 3, 4]
+    rows = [("a", 1)] * 40 + [("b", None), ("c", 2)] * 5
+    df = spark.createDataFrame(rows, "s string, n int").repartition(4)
+    got = add_row_id(df, "rid").collect()
+    assert sorted(r["rid"] for r in got) == list(range(1, len(rows) + 1))
+    assert sorted((r["s"], r["n"] or 0) for r in got) == sorted((s, n or 0) for s, n in rows)
+
+
+def test_geolocation_ids_are_distinct_and_rows_kept(spark):
+    from conftest import data_dir
+    from ordermart import jobs
+
+    got = jobs.load_geolocation(spark, data_dir("odd"))
+    feed = jobs.sources(spark, data_dir("odd")).geolocation
+    n = feed.count()
+    assert got.count() == n
+    assert got.select("geolocation_id").distinct().count() == n
+    assert got.where("geolocation_id is null").count() == 0
+    assert got.drop("geolocation_id").exceptAll(feed).count() == 0
 
 
 def test_rank_and_running_sum_match_a_global_window(spark):
