@@ -121,3 +121,12 @@ def exact_int_ratio(num: str | Column, den: str | Column, places: int) -> Column
     q = F.try_divide(a - a % F.coalesce(safe_b, F.lit(1)), safe_b)
     signed = F.signum(n).cast("decimal(1,0)") * q
     return (signed / F.lit(10**places)).cast(f"decimal(20,{places})")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal with the wall-clock value of a naive datetime.
+
+    Built from text so that neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -293,7 +293,7 @@ def payment_item_mismatch(src: Sources) -> DataFrame:
 
 def open_overdue_orders(src: Sources, as_of: _dt.datetime = _dt.datetime(2023, 9, 1)) -> DataFrame:
     """Undelivered, not cancelled or unavailable orders whose estimated delivery date is before ``as_of``."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = X.wall_clock(as_of)
     open_orders = src.orders.where(
         F.col("order_delivered_customer_date").isNull()
         & ~F.col("order_status").isin(CANCELED, UNAVAILABLE)

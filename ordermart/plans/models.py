@@ -31,7 +31,7 @@ SEED = 7
 
 
 def _split(df: DataFrame, ts: str, cutoff: _dt.datetime = CUTOFF) -> tuple[DataFrame, DataFrame]:
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = X.wall_clock(cutoff)
     return df.where(F.col(ts) < c), df.where(F.col(ts) >= c)
 
 

@@ -166,7 +166,7 @@ def weekly_seller_gmv(
 
 
 def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", X.wall_clock(_EPOCH), ts)
 
 
 def review_version_key() -> Column:

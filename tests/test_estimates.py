@@ -114,10 +114,10 @@ def test_delivery_model_beats_the_median(sf001):
         "order_purchase_timestamp",
         X.days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("d"),
     ).where("d is not null").join(sf001.items.select("order_id").distinct(), "order_id", "left_semi")
-    train = truth.where(F.col("order_purchase_timestamp") < F.lit(M.CUTOFF))
+    train = truth.where(F.col("order_purchase_timestamp") < X.wall_clock(M.CUTOFF))
     median = float(np.median([r[0] for r in train.select("d").collect()]))
     scored = truth.join(pred, "order_id").select("d", "predicted_days").collect()
-    assert len(scored) == truth.where(F.col("order_purchase_timestamp") >= F.lit(M.CUTOFF)).count()
+    assert len(scored) == truth.where(F.col("order_purchase_timestamp") >= X.wall_clock(M.CUTOFF)).count()
     mae = np.mean([abs(r[0] - r[1]) for r in scored])
     base = np.mean([abs(r[0] - median) for r in scored])
     assert mae <= 0.97 * base
