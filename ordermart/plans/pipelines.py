@@ -17,14 +17,16 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.functions import exprs as X
 from ordermart.operators import quality as V
 from ordermart.operators.keys import add_row_id
 from ordermart.plans import checks as C
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
 from ordermart.plans.star import Star, build_dimensions, star_from_dimensions
-from ordermart.plans.storage import store_table_stats
+from ordermart.plans.storage import clustered, store_table_stats
 from ordermart.sources import csv as CSV
 from ordermart.sources import schemas as S
 from ordermart.sources import store
@@ -34,6 +36,10 @@ log = logging.getLogger(__name__)
 
 SOURCE_TABLES = tuple(S.SOURCE_SPECS)
 
+# Layout column of the written facts (a folder per purchase month); readers
+# select the declared columns, so it never shows in the facts' schema.
+FACT_MONTH = "purchase_month"
+
 
 def _first_violation(checks: list[tuple[str, DataFrame]]) -> None:
     """Run the checks in order and raise on the first one that finds a violating row."""
@@ -120,10 +126,13 @@ def build_star(spark: SparkSession, src: Sources, target: str) -> DataFrame:
           for n in ("d_date", "d_customer", "d_seller", "d_product", "d_payment_type"))
     )
     built = star_from_dimensions(src, fixed)
-    store.write_table(built.f_order, target, "f_order")
-    store.write_table(built.f_order_item, target, "f_order_item")
-    for name in S.STAR_SPECS:
-        store_table_stats(spark, target, name)
+    for name, fact in (("f_order", built.f_order), ("f_order_item", built.f_order_item)):
+        # Facts are laid out by purchase month and sorted by order_id, so month
+        # filters prune folders and order joins skip row groups.
+        month = F.trunc(X.date_of_key("purchase_date_key"), "month").alias(FACT_MONTH)
+        store.write_table(clustered(fact.select("*", month), FACT_MONTH, "order_id"), target, name, [FACT_MONTH])
+    for name, spec in S.STAR_SPECS.items():
+        store_table_stats(spark, target, name, spec.schema)
     written = read_star(spark, target)
     return V.warn_on_deltas(C.reconciliation(src, written), log)
 

@@ -26,6 +26,14 @@ def replace_table(df: DataFrame, base: str, name: str) -> DataFrame:
     return store.read_table(df.sparkSession, base, name, df.schema)
 
 
+def clustered(df: DataFrame, month: str, sort_key: str, num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on (month, sort_key) and sorted within partitions, ready for
+    ``partitionBy(month)``: one folder per month, files sorted by ``sort_key``, and a busy
+    month spread over many tasks."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
+    return df.repartitionByRange(n, month, sort_key).sortWithinPartitions(month, sort_key)
+
+
 def clustered_items(items: DataFrame, orders: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Item lines with their order's purchase month, range-partitioned and sorted for writing.
 
@@ -35,11 +43,7 @@ def clustered_items(items: DataFrame, orders: DataFrame, num_partitions: int | N
     row groups.
     """
     months = orders.select("order_id", X.month_start("order_purchase_timestamp").alias("purchase_month"))
-    lines = items.join(months, "order_id", "left")
-    n = num_partitions or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
-    return lines.repartitionByRange(n, "purchase_month", "order_id").sortWithinPartitions(
-        "purchase_month", "order_id"
-    )
+    return clustered(items.join(months, "order_id", "left"), "purchase_month", "order_id", num_partitions)
 
 
 def write_clustered_items(items: DataFrame, orders: DataFrame, base: str, name: str = "order_items") -> DataFrame:
@@ -52,12 +56,13 @@ def write_clustered_items(items: DataFrame, orders: DataFrame, base: str, name:
     return back.select(*S.ORDER_ITEMS.columns, F.col("purchase_month").cast("date").alias("purchase_month"))
 
 
-def store_table_stats(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Compute the column statistics of table ``name`` and store them inside its current version."""
+def store_table_stats(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Compute the column statistics of table ``name`` (its ``schema`` columns, when given)
+    and store them inside its current version, where table reads never see them."""
     version = store.current_version(spark, base, name)
     if version is None:
         raise FileNotFoundError(f"table {name} has no committed version under {base}")
-    stats = table_stats(spark.read.parquet(version))
+    stats = table_stats(store.read_table(spark, base, name, schema))
     path = f"{version}/{STATS_FOLDER}"
     if not store.is_committed(spark, path):
         stats.write.mode("errorifexists").parquet(path)

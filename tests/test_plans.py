@@ -37,3 +37,23 @@ def test_filter_reaches_the_scan(spark):
     p = plan(df)
     scan = [line for line in p.splitlines() if "FileScan parquet" in line and "shop_orders" in line][0]
     assert "IsNull(order_delivered_customer_date)" in scan
+
+
+@pytest.mark.parametrize("name", ["dedup_reviews", "order_latest_review", "seller_rank_by_state"])
+def test_first_rows_are_limited_before_the_shuffle(spark, name):
+    p = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_written_star_is_laid_out_by_month(spark, tmp_path):
+    from ordermart.plans import pipelines as P
+    from ordermart.sources import store
+
+    target = str(tmp_path / "star")
+    P.build_star(spark, jobs.sources(spark, data_dir("odd")), target)
+    version = store.current_version(spark, target, "f_order_item")
+    months = [d for d in store.list_subdirs(spark, version) if d.startswith("purchase_month=")]
+    assert len(months) > 1
+    star = P.read_star(spark, target)
+    assert "purchase_month" not in star.f_order_item.columns
+    assert star.f_order_item.count() == jobs.fact_order_item(spark, data_dir("odd")).count()
