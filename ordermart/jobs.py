@@ -323,6 +323,14 @@ def route_delivery_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.route_delivery_matrix(sources(spark, data_dir))
 
 
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_monthly_trend(sources(spark, data_dir))
+
+
+def buyer_repeat_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.buyer_repeat_interval(sources(spark, data_dir))
+
+
 def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.order_timeline_anomalies(sources(spark, data_dir))
 

@@ -51,3 +51,46 @@ def with_rank_and_running_sum(
         (F.col("__n_off") + F.col("__pos")).cast("bigint").alias(rank_name),
         (F.col("__s_off") + F.col("__run")).alias(sum_name),
     )
+
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order_by: list[str],
+    carry: list[str],
+    prefix: str = "prev_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``carry`` column: its value on the previous row of the same ``key``.
+
+    Equals ``lag(c) OVER (PARTITION BY key ORDER BY order_by)`` (``order_by``
+    ascending and, with ``key``, unique), but a key holding a large share of
+    the rows is spread over several range partitions instead of one task.
+    Inside a partition a window keyed by (partition, key) finds the previous
+    row; the first row of a key in a partition takes the last row of the
+    nearest earlier non-empty partition when that row has the same key.  The
+    edge table has one row per partition and is broadcast.
+    """
+    n = num_partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"))
+    sort_cols = [key, *order_by]
+    ranged = df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    local = Window.partitionBy(_PID, key).orderBy(*order_by)
+    with_lag = ranged.select(
+        "*",
+        *[F.lag(c).over(local).alias(prefix + c) for c in carry],
+        (F.row_number().over(local) == 1).alias("__first"),
+    )
+    last_struct = F.max(F.struct(*[F.col(c) for c in sort_cols], *[F.col(c).alias(f"__v_{c}") for c in carry]))
+    edges = ranged.groupBy(_PID).agg(last_struct.alias("__last"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = edges.select(_PID, F.last("__last", ignorenulls=True).over(earlier).alias("__before"))
+    joined = with_lag.join(F.broadcast(carried), _PID, "left")
+    same_key = F.col("__first") & (F.col(f"__before.{key}") == F.col(key))
+    out = joined.select(
+        *df.columns,
+        *[
+            F.when(same_key, F.col(f"__before.__v_{c}")).otherwise(F.col(prefix + c)).alias(prefix + c)
+            for c in carry
+        ],
+    )
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
 from ordermart.operators.joins import broadcast_if_small
-from ordermart.operators.ordered import with_rank_and_running_sum
+from ordermart.operators.ordered import with_previous, with_rank_and_running_sum
 from ordermart.plans import facts as Fx
 from ordermart.plans.questions import item_categories
 from ordermart.sources.tables import Sources
@@ -345,3 +345,50 @@ def category_translation_coverage(src: Sources) -> DataFrame:
         F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
         F.coalesce("gmv_items", F.lit(0)).cast("decimal(22,2)").alias("gmv_items"),
     )
+
+
+# ---------------------------------------------------------------- trends and intervals
+
+
+def category_monthly_trend(src: Sources) -> DataFrame:
+    """Item revenue per category and purchase month, the previous month's and the three-month moving average.
+
+    The moving average covers the month and the two calendar months before
+    it; months without revenue count as zero.  The window runs over at most
+    one row per category and month, after the items are aggregated.
+    """
+    orders = src.orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", X.month_start("order_purchase_timestamp").alias("purchase_month")
+    )
+    per_month = (
+        item_categories(src)
+        .join(orders, "order_id", "inner")
+        .groupBy("category", "purchase_month")
+        .agg(X.money_sum0("price", 22).alias("gmv_items"))
+        .withColumn("_m", F.year("purchase_month") * 12 + F.month("purchase_month"))
+    )
+    w = Window.partitionBy("category").orderBy("_m")
+    prev = F.sum("gmv_items").over(w.rangeBetween(-1, -1))
+    last3 = F.sum("gmv_items").over(w.rangeBetween(-2, 0))
+    return per_month.select(
+        "category",
+        "purchase_month",
+        "gmv_items",
+        prev.cast("decimal(22,2)").alias("prev_month_gmv"),
+        X.exact_ratio(last3, F.lit(3), 2).cast("decimal(22,2)").alias("moving_avg_3m"),
+    )
+
+
+def buyer_repeat_interval(src: Sources) -> DataFrame:
+    """Per purchase month: repeat orders and the days since each buyer's previous order."""
+    orders = buyer_orders(src).select("buyer", "order_purchase_timestamp", "order_id")
+    with_prev = with_previous(orders, "buyer", ["order_purchase_timestamp", "order_id"], ["order_purchase_timestamp"])
+    repeats = with_prev.where(F.col("prev_order_purchase_timestamp").isNotNull()).select(
+        X.month_start("order_purchase_timestamp").alias("purchase_month"),
+        X.days_between("prev_order_purchase_timestamp", "order_purchase_timestamp").alias("gap"),
+    )
+    return repeats.groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("repeat_orders"),
+        X.exact_mean("gap", 2).alias("avg_gap_days"),
+        F.max("gap").cast("int").alias("max_gap_days"),
+    )

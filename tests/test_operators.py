@@ -100,3 +100,17 @@ def test_table_stats_against_python(spark):
         "n": (3, 1, 2, "1", "3"),
         "m": (3, 1, 2, "1.50", "2.00"),
     }
+
+
+def test_previous_row_across_range_partitions_matches_lag(spark):
+    from ordermart.operators.ordered import with_previous
+
+    rng = random.Random(11)
+    # One key holds most rows, so it spans several range partitions.
+    rows = [("hot", i, rng.randrange(1000)) for i in range(400)]
+    rows += [(f"k{j}", i, rng.randrange(1000)) for j in range(30) for i in range(rng.randrange(1, 6))]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = {(r["k"], r["t"]): r["prev_v"] for r in with_previous(df, "k", ["t"], ["v"], num_partitions=7).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    want = {(r["k"], r["t"]): r["p"] for r in df.select("k", "t", F.lag("v").over(w).alias("p")).collect()}
+    assert got == want
