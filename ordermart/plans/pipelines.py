@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,33 +50,39 @@ def _first_violation(checks: list[tuple[str, DataFrame]]) -> None:
 def load_source_layer(spark: SparkSession, feed_dir: str, target: str) -> DataFrame:
     """Load the nine feeds in ``feed_dir`` into the source layer at ``target``.
 
-    Returns (table_name, row_count) of the written tables, ordered by name.
+    Each feed is type-checked, converted, reduced (reviews) or numbered
+    (geolocation) and written as a pending version that readers cannot see.
+    Keys and references are then checked on those columnar copies, reading
+    only the key columns; on the first violation the pending versions are
+    removed and the earlier tables stay current.  Otherwise all nine are
+    published.  Returns (table_name, row_count) of the tables, by name.
     """
     CSV.check_feeds_exist(spark, feed_dir, SOURCE_TABLES)
-    level = StorageLevel.MEMORY_AND_DISK
-    loaded: dict[str, DataFrame] = {}
-    for name in SOURCE_TABLES:
-        df = CSV.read_feed(spark, feed_dir, S.SOURCE_SPECS[name])
-        if name == "order_reviews":
-            df = Fx.dedup_reviews(df)
-        elif name == "geolocation":
-            df = conform(add_row_id(df, "geolocation_id"), S.GEOLOCATION)
-        loaded[name] = df.persist(level)
+    pending: dict[str, str] = {}
     try:
+        for name in SOURCE_TABLES:
+            df = CSV.read_feed(spark, feed_dir, S.SOURCE_SPECS[name])
+            if name == "order_reviews":
+                df = Fx.dedup_reviews(df)
+            elif name == "geolocation":
+                df = conform(add_row_id(df, "geolocation_id"), S.GEOLOCATION)
+            pending[name] = store.write_pending(df, target, name)
+        staged = {n: spark.read.schema(S.SOURCE_SPECS[n].schema).parquet(p) for n, p in pending.items()}
         checks: list[tuple[str, DataFrame]] = []
         for name in C.UNIQUE_KEY_TABLES:
             spec = S.SOURCE_SPECS[name]
-            checks.append((f"{name}.not_null", V.null_violations(loaded[name], list(spec.required))))
-            checks.append((f"{name}.primary_key", V.duplicate_keys(loaded[name], list(spec.key))))
+            checks.append((f"{name}.not_null", V.null_violations(staged[name], list(spec.required))))
+            checks.append((f"{name}.primary_key", V.duplicate_keys(staged[name], list(spec.key))))
         for fk in C.FOREIGN_KEYS:
-            child = loaded[C.FK_CHILD[fk.name]]
-            checks.append((fk.name, V.orphans(child, list(fk.columns), loaded[fk.parent], list(fk.parent_columns))))
+            child = staged[C.FK_CHILD[fk.name]]
+            checks.append((fk.name, V.orphans(child, list(fk.columns), staged[fk.parent], list(fk.parent_columns))))
         _first_violation(checks)
-        for name in SOURCE_TABLES:
-            store.write_table(loaded[name], target, name)
-    finally:
-        for df in loaded.values():
-            df.unpersist()
+    except BaseException:
+        for path in pending.values():
+            store.discard(spark, path)
+        raise
+    for path in pending.values():
+        store.publish(spark, path)
     written = {name: store.read_table(spark, target, name, S.SOURCE_SPECS[name].schema) for name in SOURCE_TABLES}
     return V.row_counts(spark, written)
 

@@ -78,6 +78,35 @@ def write_table(
     return path
 
 
+def write_pending(df: DataFrame, base: str, name: str) -> str:
+    """Write ``df`` as a version of ``name`` that readers do not see yet; returns its path.
+
+    :func:`publish` makes it the current version, :func:`discard` removes it.
+    """
+    path = f"{base.rstrip('/')}/{name}/pending-{_new_version_name()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, pending: str) -> str:
+    """Turn a pending version written by :func:`write_pending` into the current version."""
+    parent, leaf = pending.rstrip("/").rsplit("/", 1)
+    target = f"{parent}/{leaf.removeprefix('pending-')}"
+    src, fs = _fs(spark, pending)
+    dst, _ = _fs(spark, target)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {pending}")
+    return target
+
+
+def discard(spark: SparkSession, pending: str) -> None:
+    """Remove a pending version this run wrote and did not publish."""
+    if "/pending-" not in pending:
+        raise ValueError(f"{pending} is not a pending version")
+    p, fs = _fs(spark, pending)
+    fs.delete(p, True)
+
+
 def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """The current content of table ``name``; raises when it has no committed version."""
     path = current_version(spark, base, name)

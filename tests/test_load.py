@@ -241,3 +241,17 @@ def test_read_feed_keeps_text_and_nulls(spark, tmp_path):
     back = CSV.read_feed(spark, folder, S.ORDERS)
     assert back.count() == 5
     assert back.where(F.col("order_delivered_customer_date").isNull()).count() == 2
+
+
+def test_answer_all_questions_writes_every_result(spark, tmp_path):
+    from conftest import data_dir
+    from ordermart.plans import questions as Q
+    from ordermart.sources.tables import read_sources
+
+    src = read_sources(spark, data_dir("odd"))
+    target = str(tmp_path / "answers")
+    summary = {r["question"]: r["row_count"] for r in P.answer_all_questions(spark, src, target).collect()}
+    assert len(summary) == 10
+    for short, fn in Q.QUESTIONS_REL.items():
+        assert summary[f"{short}_rel"] == fn(src).count()
+        assert store.current_version(spark, target, f"{short}_rel") is not None
