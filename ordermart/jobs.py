@@ -331,6 +331,10 @@ def buyer_repeat_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.buyer_repeat_interval(sources(spark, data_dir))
 
 
+def seller_late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.seller_late_streaks(sources(spark, data_dir))
+
+
 def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.order_timeline_anomalies(sources(spark, data_dir))
 

@@ -94,3 +94,76 @@ def with_previous(
         ],
     )
     return out
+
+
+def longest_true_run(
+    df: DataFrame,
+    key: str,
+    order_by: list[str],
+    flag: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per ``key``: rows, TRUE rows and the longest run of consecutive TRUE ``flag`` values in ``order_by`` order.
+
+    ``order_by`` must make the order unique within a key; ``flag`` must not
+    be NULL.  The rows are range-partitioned on (key, order), so a key with a
+    large share of the rows spans several tasks.  Each task summarises its
+    slice of a key (rows, TRUE rows, leading run, trailing run, longest inner
+    run, all TRUE), and the slices of a key, one per partition it spans, are
+    folded in partition order with ``aggregate``.
+    """
+    n = num_partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"))
+    ranged = df.select(key, *order_by, flag).repartitionByRange(n, key, *order_by).withColumn(
+        _PID, F.spark_partition_id()
+    )
+    w = Window.partitionBy(_PID, key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows with the same count of FALSE rows before them form one run of TRUE rows.
+    tagged = ranged.withColumn("__falses", F.sum(F.when(~F.col(flag), 1).otherwise(0)).over(w))
+    slices = tagged.groupBy(_PID, key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(flag)).alias("trues"),
+        F.max("__falses").alias("__last_run"),
+    )
+    runs = tagged.where(F.col(flag)).groupBy(_PID, key, "__falses").agg(F.count(F.lit(1)).alias("__len"))
+    per_slice = (
+        runs.join(slices, [_PID, key], "right")
+        .groupBy(_PID, key, "rows", "trues", "__last_run")
+        .agg(
+            F.coalesce(F.max(F.when(F.col("__falses") == 0, F.col("__len"))), F.lit(0)).alias("lead"),
+            F.coalesce(F.max(F.when(F.col("__falses") == F.col("__last_run"), F.col("__len"))), F.lit(0)).alias(
+                "trail"
+            ),
+            F.coalesce(F.max("__len"), F.lit(0)).alias("best"),
+        )
+    )
+    parts = per_slice.groupBy(key).agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col(_PID).alias("pid"),
+                    F.col("rows").cast("long").alias("rows"),
+                    F.col("trues").cast("long").alias("trues"),
+                    F.col("lead").cast("long").alias("lead"),
+                    F.col("trail").cast("long").alias("trail"),
+                    F.col("best").cast("long").alias("best"),
+                    (F.col("__last_run") == 0).alias("all_true"),
+                )
+            )
+        ).alias("__parts")
+    )
+    zero = F.struct(F.lit(0).cast("long").alias("open"), F.lit(0).cast("long").alias("best"))
+
+    def merge(acc, x):
+        joined = acc["open"] + x["lead"]
+        return F.struct(
+            F.when(x["all_true"], acc["open"] + x["rows"]).otherwise(x["trail"]).alias("open"),
+            F.greatest(acc["best"], x["best"], joined).alias("best"),
+        )
+
+    folded = F.aggregate("__parts", zero, merge)
+    return parts.select(
+        key,
+        F.aggregate("__parts", F.lit(0).cast("long"), lambda a, x: a + x["rows"]).alias("rows"),
+        F.aggregate("__parts", F.lit(0).cast("long"), lambda a, x: a + x["trues"]).alias("trues"),
+        folded["best"].alias("longest_run"),
+    )

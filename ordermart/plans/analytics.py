@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
 from ordermart.operators.joins import broadcast_if_small
-from ordermart.operators.ordered import with_previous, with_rank_and_running_sum
+from ordermart.operators.ordered import longest_true_run, with_previous, with_rank_and_running_sum
 from ordermart.plans import facts as Fx
 from ordermart.plans.questions import item_categories
 from ordermart.sources.tables import Sources
@@ -392,3 +392,28 @@ def buyer_repeat_interval(src: Sources) -> DataFrame:
         X.exact_mean("gap", 2).alias("avg_gap_days"),
         F.max("gap").cast("int").alias("max_gap_days"),
     )
+
+
+def seller_late_streaks(src: Sources) -> DataFrame:
+    """Per seller: orders with a known outcome, late ones, and the longest run of consecutive late orders.
+
+    A seller's orders are the distinct orders of its item lines whose purchase
+    time and late flag are known, in purchase order (ties by order_id).  The
+    run is found with range partitions, so the seller holding a large share of
+    the lines is spread over several tasks.
+    """
+    pairs = src.items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    orders = src.orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id",
+        "order_purchase_timestamp",
+        X.late_flag("order_delivered_customer_date", "order_estimated_delivery_date").alias("late"),
+    ).where(F.col("late").isNotNull())
+    runs = longest_true_run(
+        pairs.join(orders, "order_id", "inner"), "seller_id", ["order_purchase_timestamp", "order_id"], "late"
+    )
+    return runs.select(
+        "seller_id",
+        F.col("rows").alias("orders"),
+        F.col("trues").alias("late_orders"),
+        F.col("longest_run").cast("int").alias("longest_late_streak"),
+    )

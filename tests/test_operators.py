@@ -114,3 +114,23 @@ def test_previous_row_across_range_partitions_matches_lag(spark):
     w = Window.partitionBy("k").orderBy("t")
     want = {(r["k"], r["t"]): r["p"] for r in df.select("k", "t", F.lag("v").over(w).alias("p")).collect()}
     assert got == want
+
+
+def test_longest_run_across_range_partitions_matches_python(spark):
+    from ordermart.operators.ordered import longest_true_run
+
+    rng = random.Random(13)
+    rows = [("hot", i, rng.random() < 0.8) for i in range(500)]
+    rows += [(f"k{j}", i, rng.random() < 0.5) for j in range(40) for i in range(rng.randrange(1, 9))]
+    df = spark.createDataFrame(rows, "k string, t int, f boolean")
+    got = {r["k"]: (r["rows"], r["trues"], r["longest_run"])
+           for r in longest_true_run(df, "k", ["t"], "f", num_partitions=9).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = [f for kk, t, f in sorted(rows) if kk == k]
+        best = cur = 0
+        for f in seq:
+            cur = cur + 1 if f else 0
+            best = max(best, cur)
+        want[k] = (len(seq), sum(seq), best)
+    assert got == want
