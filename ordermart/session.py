@@ -45,17 +45,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's checkpoint directory.
 
     Jobs that must cut lineage or stage output write below it.  When the
-    session names none (a local run), a fresh folder is created and set as
-    the checkpoint directory, so later calls agree on it.
+    session names none, a local-mode session gets a fresh local folder (set
+    as its checkpoint directory, so later calls agree on it); a cluster
+    session must name a shared folder, since executors cannot see the
+    driver's local disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     local = tempfile.mkdtemp(prefix="ordermart-")
     log.warning("spark.checkpoint.dir is not set; using local folder %s", local)
     sc.setCheckpointDir(local)
