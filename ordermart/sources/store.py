@@ -126,7 +126,7 @@ def batch_folder(target: str, batch_id: int) -> str:
     return f"{target.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``target`` exactly once.
 
     A replayed batch whose earlier attempt committed is skipped; an attempt
@@ -137,7 +137,10 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     for a in list_subdirs(spark, folder):
         if is_committed(spark, f"{folder}/{a}"):
             return
-    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
 
 
 def committed_batches(spark: SparkSession, target: str) -> list[tuple[int, str]]:
@@ -155,13 +158,18 @@ def committed_batches(spark: SparkSession, target: str) -> list[tuple[int, str]]
 
 
 def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All committed batch rows with a ``batch_id`` column (empty when there are none)."""
+    """All committed batch rows with a ``batch_id`` column (empty when there are none).
+
+    Folders written with ``partition_by`` show their partition column when
+    ``schema`` names it, and filters on it prune folders.
+    """
     from pyspark.sql import functions as F
 
     parts = committed_batches(spark, target)
     if not parts:
         empty = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         return spark.createDataFrame([], empty)
-    df = spark.read.schema(schema).parquet(*[p for _, p in parts])
+    # All attempts share ``target`` as the root of their folder structure.
+    df = spark.read.schema(schema).option("basePath", target).parquet(*[p for _, p in parts])
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("bigint")
-    return df.withColumn("batch_id", batch)
+    return df.select(*[f.name for f in schema.fields]).withColumn("batch_id", batch)

@@ -243,27 +243,51 @@ def _as_change(df: DataFrame, kind: str) -> DataFrame:
     )
 
 
+# Landed rows are bucketed by a hash of a key, so a micro-batch reads back
+# only the buckets of the orders and reviews it touched.
+LANDING_BUCKETS = 64
+
+
 def _landing(base: str, kind: str) -> str:
     return f"{base.rstrip('/')}/landing/{kind}"
 
 
-def _recompute(spark: SparkSession, base: str, touched: DataFrame) -> DataFrame:
-    """Order measures of the ``touched`` orders from everything landed so far."""
+def _bucket(c: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+
+
+def _with_bucket(spec: S.TableSpec) -> T.StructType:
+    return T.StructType(list(spec.schema.fields) + [T.StructField("bucket", T.IntegerType())])
+
 
-    def landed(kind: str) -> DataFrame:
-        spec = KINDS[kind]
-        return store.read_batches(spark, _landing(base, kind), spec.schema).drop("batch_id")
+def _buckets_of(df: DataFrame, c: str, buckets: int) -> list[int]:
+    """The distinct buckets of column ``c`` (at most ``buckets`` values)."""
+    return [r[0] for r in df.select(_bucket(c, buckets).alias("b")).distinct().collect()]
 
-    items = landed("items").join(touched, "order_id", "left_semi")
-    pays = landed("payments").join(touched, "order_id", "left_semi")
-    all_reviews = landed("reviews")
+
+def _landed(spark: SparkSession, base: str, kind: str, spec: S.TableSpec, buckets: list[int]) -> DataFrame:
+    rows = store.read_batches(spark, _landing(base, kind), _with_bucket(spec))
+    return rows.where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
+
+
+def _recompute(spark: SparkSession, base: str, touched: DataFrame, n_buckets: int) -> DataFrame:
+    """Order measures of the ``touched`` orders from everything landed so far."""
+    order_buckets = _buckets_of(touched, "order_id", n_buckets)
+    items = _landed(spark, base, "items", S.ORDER_ITEMS, order_buckets).join(touched, "order_id", "left_semi")
+    pays = _landed(spark, base, "payments", S.ORDER_PAYMENTS, order_buckets).join(touched, "order_id", "left_semi")
     # A review id can move between orders, so reduce every version of the
     # review ids that touch these orders before choosing per order.
-    ids = all_reviews.join(touched, "order_id", "left_semi").select("review_id").distinct()
-    reviews = Fx.latest_review(Fx.dedup_reviews(all_reviews.join(ids, "review_id", "left_semi")))
+    of_orders = _landed(spark, base, "reviews_by_order", S.ORDER_REVIEWS, order_buckets).join(
+        touched, "order_id", "left_semi"
+    )
+    ids = of_orders.select("review_id").distinct()
+    versions = _landed(
+        spark, base, "reviews_by_id", S.ORDER_REVIEWS, _buckets_of(ids, "review_id", n_buckets)
+    ).join(ids, "review_id", "left_semi")
+    reviews = Fx.latest_review(Fx.dedup_reviews(versions))
     totals = Fx.item_totals(items).select("order_id", "item_count", "gmv_items")
     summary = Fx.with_payment_summary(touched, Fx.payment_totals(pays))
-    out = (
+    return (
         summary.join(totals, "order_id", "left")
         .join(reviews.select("order_id", "has_review", "review_score"), "order_id", "left")
         .select(
@@ -276,7 +300,6 @@ def _recompute(spark: SparkSession, base: str, touched: DataFrame) -> DataFrame:
             F.col("review_score").cast("int").alias("review_score"),
         )
     )
-    return out
 
 
 def incremental_order_measures(
@@ -285,34 +308,51 @@ def incremental_order_measures(
     base: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    buckets: int = LANDING_BUCKETS,
 ) -> StreamingQuery:
     """Maintain order measures under ``base`` from the item, payment and review feeds.
 
     ``feeds`` maps ``items``, ``payments`` and ``reviews`` to feed paths.
-    Each micro-batch lands its rows, then recomputes only the orders it
-    touched (plus orders sharing a touched review id) and writes their new
-    measures.  Returns the finished query.
+    Each micro-batch lands its rows (items and payments bucketed by order,
+    reviews both by order and by review id), then recomputes only the orders
+    it touched, plus orders sharing a touched review id, from the landed
+    buckets those orders and reviews fall in, and writes their new measures.
+    ``buckets`` must stay the same across restarts of one ``base``.
+    Returns the finished query.
     """
     streams = [_as_change(read_stream(spark, feeds[k], KINDS[k], max_files_per_trigger), k) for k in KINDS]
     changes = streams[0].unionByName(streams[1]).unionByName(streams[2])
     measures_target = f"{base.rstrip('/')}/measures"
+    landing = {
+        "items": ("items", "order_id"),
+        "payments": ("payments", "order_id"),
+        "reviews_by_order": ("reviews", "order_id"),
+        "reviews_by_id": ("reviews", "review_id"),
+    }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for kind, spec in KINDS.items():
-                rows = batch.where(F.col("kind") == kind).select(*spec.feed_columns)
-                store.write_batch(rows, _landing(base, kind), batch_id)
+            for folder, (kind, key) in landing.items():
+                rows = batch.where(F.col("kind") == kind).select(*KINDS[kind].feed_columns)
+                store.write_batch(
+                    rows.withColumn("bucket", _bucket(key, buckets)), _landing(base, folder), batch_id, ["bucket"]
+                )
             direct = batch.where(F.col("order_id").isNotNull()).select("order_id")
             review_ids = batch.where((F.col("kind") == "reviews") & F.col("review_id").isNotNull()).select(
                 "review_id"
+            ).distinct()
+            sharing = (
+                _landed(spark, base, "reviews_by_id", S.ORDER_REVIEWS, _buckets_of(review_ids, "review_id", buckets))
+                .join(review_ids, "review_id", "left_semi")
+                .where(F.col("order_id").isNotNull())
+                .select("order_id")
             )
-            landed_reviews = store.read_batches(spark, _landing(base, "reviews"), S.ORDER_REVIEWS.schema)
-            sharing = landed_reviews.join(review_ids, "review_id", "left_semi").where(
-                F.col("order_id").isNotNull()
-            ).select("order_id")
-            touched = direct.unionByName(sharing).distinct()
-            store.write_batch(_recompute(spark, base, touched), measures_target, batch_id)
+            touched = direct.unionByName(sharing).distinct().persist()
+            try:
+                store.write_batch(_recompute(spark, base, touched, buckets), measures_target, batch_id)
+            finally:
+                touched.unpersist()
         finally:
             batch.unpersist()
 
