@@ -187,11 +187,13 @@ def low_review_classifier(src: Sources) -> DataFrame:
         F.col("_late").isNull().cast("double").alias("late_unknown"),
         F.coalesce(F.col("_late_days").cast("double"), F.lit(0.0)).alias("late_days"),
         F.coalesce(F.col("_days").cast("double"), F.lit(-1.0)).alias("days"),
-        (F.col("order_status") != "delivered").cast("double").alias("not_delivered"),
+        F.coalesce((F.col("order_status") != "delivered").cast("double"), F.lit(1.0)).alias("not_delivered"),
     ).join(_review_labels(src), "order_id", "inner")
-    train, score = _split(feats, "order_purchase_timestamp")
     cols = ["late", "late_unknown", "late_days", "days", "not_delivered"] + NUMERIC_ORDER_FEATURES
-    assembler = VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep")
+    # Every feature is filled, so no NULL reaches the solver as NaN.
+    feats = feats.fillna(0.0, subset=cols)
+    train, score = _split(feats, "order_purchase_timestamp")
+    assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)

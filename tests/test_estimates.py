@@ -123,7 +123,13 @@ def test_delivery_model_beats_the_median(sf001):
     assert mae <= 0.97 * base
 
 
-def test_low_review_classifier_auc(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scored_src(spark, request):
+    return read_sources(spark, data_dir(request.param))
+
+
+def test_low_review_classifier_auc(scored_src):
+    sf001 = scored_src
     scored = M.low_review_classifier(sf001)
     labels = Fx.order_latest_review(sf001.reviews).select(
         "order_id", F.col("review_score").isin(1, 2).cast("double").alias("label")
@@ -135,7 +141,8 @@ def test_low_review_classifier_auc(sf001):
     assert auc >= 0.60
 
 
-def test_review_text_accuracy(sf001):
+def test_review_text_accuracy(scored_src):
+    sf001 = scored_src
     scored = M.review_text_sentiment(sf001)
     labels = Fx.dedup_reviews(sf001.reviews).select("review_id", F.col("review_score").isin(1, 2).alias("low"))
     j = scored.join(labels, "review_id")
