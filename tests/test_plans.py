@@ -57,3 +57,22 @@ def test_written_star_is_laid_out_by_month(spark, tmp_path):
     star = P.read_star(spark, target)
     assert "purchase_month" not in star.f_order_item.columns
     assert star.f_order_item.count() == jobs.fact_order_item(spark, data_dir("odd")).count()
+
+
+def test_clustered_items_are_grouped_by_month_and_sorted_in_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ordermart.plans import storage as ST
+    from ordermart.sources import store
+
+    src = jobs.sources(spark, data_dir("odd"))
+    base = str(tmp_path / "layout")
+    back = ST.write_clustered_items(src.items, src.orders, base)
+    assert back.count() == src.items.count()
+    version = store.current_version(spark, base, "order_items")
+    files = spark.read.parquet(version).select("order_id", "purchase_month", F.col("_metadata.file_path").alias("f"))
+    per_file = files.groupBy("f").agg(F.countDistinct("purchase_month").alias("months")).collect()
+    assert per_file and all(r["months"] <= 1 for r in per_file)
+    for r in per_file[:20]:
+        ids = [x[0] for x in spark.read.parquet(r["f"]).select("order_id").collect()]
+        assert ids == sorted(ids, key=lambda v: (v is not None, v or ""))
