@@ -134,3 +134,25 @@ def test_longest_run_across_range_partitions_matches_python(spark):
             best = max(best, cur)
         want[k] = (len(seq), sum(seq), best)
     assert got == want
+
+
+def test_failed_replacement_keeps_the_earlier_table(spark, tmp_path):
+    import pytest
+
+    from ordermart.plans.storage import merge_into, replace_table
+    from ordermart.sources import store
+
+    base = str(tmp_path / "tables")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    replace_table(first, base, "t")
+    broken = first.withColumn("v", F.when(F.col("k") == "b", F.raise_error(F.lit("boom"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="boom"):
+        replace_table(broken.select("k", F.col("v").cast("int").alias("v")), base, "t")
+    assert sorted(tuple(r) for r in store.read_table(spark, base, "t").collect()) == [("a", 1), ("b", 2)]
+    other = spark.createDataFrame([("z", 9)], "k string, v int")
+    replace_table(other, base, "u")
+    batch = spark.createDataFrame([("b", 20), ("c", 3), ("c", 3)], "k string, v int")
+    once = sorted(tuple(r) for r in merge_into(batch, base, "t", ["k"]).collect())
+    twice = sorted(tuple(r) for r in merge_into(batch, base, "t", ["k"]).collect())
+    assert once == twice == [("a", 1), ("b", 20), ("c", 3)]
+    assert [tuple(r) for r in store.read_table(spark, base, "u").collect()] == [("z", 9)]
