@@ -103,3 +103,16 @@ def test_incremental_measures_equal_a_full_recomputation(spark, src, tmp_path):
     assert_same_rows(
         spark_rows(got.select("order_id", "payment_total", "primary_payment_type")), spark_rows(full)
     )
+
+
+def test_weekly_seller_gmv_survives_a_restart(spark, src, tmp_path):
+    parts = split_feed(src.items, str(tmp_path / "staged"), 3)
+    feed, target, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    grow = _grow(spark, parts, feed)
+    next(grow)
+    SF.weekly_seller_gmv(spark, feed, src.orders, target, ck, max_files_per_trigger=1)
+    for _ in grow:
+        pass
+    got = SF.weekly_seller_gmv(spark, feed, src.orders, target, ck, max_files_per_trigger=1)
+    want = jobs.stream_weekly_seller_gmv(spark, data_dir("sf0.01"))
+    assert_same_rows(spark_rows(got), spark_rows(want))
