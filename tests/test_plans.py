@@ -76,3 +76,14 @@ def test_clustered_items_are_grouped_by_month_and_sorted_in_files(spark, tmp_pat
     for r in per_file[:20]:
         ids = [x[0] for x in spark.read.parquet(r["f"]).select("order_id").collect()]
         assert ids == sorted(ids, key=lambda v: (v is not None, v or ""))
+
+
+@pytest.mark.parametrize("name", REL + ["seller_scorecard", "route_delivery_matrix", "gmv_rollup_state_category"])
+def test_single_partition_only_gathers_partial_aggregates(spark, name):
+    # Gathering to one task is fine for the partial results of a global
+    # aggregate (one row per task), never for raw rows.
+    lines = plan(getattr(jobs, name)(spark, data_dir("sf0.01"))).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1]
+            assert "HashAggregate" in below and "partial_" in below, below
