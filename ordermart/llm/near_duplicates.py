@@ -36,6 +36,7 @@ COORDINATES = 64
 MATCHES = 38
 LIST_BLOCK = 4096
 SET_BLOCK = 400_000
+MARKS = 2**26
 
 _MIX = np.random.default_rng(20_240_501).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -133,8 +134,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[keep], number[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total, width = np.zeros((n, n), np.float32), max(64, 2**23 // n)
-    for at in range(0, int(shared.sum()), width):
+    total, columns = np.zeros((n, n), np.float32), int(shared.sum())
+    width = min(columns, max(64, 2**23 // n))
+    for at in range(0, columns, width or 1):
         lo, hi = np.searchsorted(column, [at, at + width])
         held = np.zeros((n, width), np.float32)
         held[owner[lo:hi], column[lo:hi] - at] = 1
@@ -156,12 +158,26 @@ def _links(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _sets(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bit map of :data:`MARKS` bits in which the bit of every ``key`` is set; its size is fixed."""
+    at = F.pmod("key", F.lit(MARKS))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(at, F.lit(63)).cast("int"))
+    words = keys.groupBy(F.floor(at / 63).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
+    out = np.zeros(MARKS // 63 + 1, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"]
+    return out
+
+
+def _sets(words: int, marks: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Class and shingle set of the rows whose key is marked."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b, 1000)):
-            sets = pa.array([shingles(t, words).tobytes() for t in batch.column("text").to_pylist()], pa.binary())
-            kept = [batch.column(c) for c in ("class", "root", "size")]
-            yield pa.RecordBatch.from_arrays([*kept, sets], ["class", "root", "size", "shingles"])
+            at = batch.column("key").to_numpy() % MARKS
+            wanted = (marks[at // 63] >> (at % 63)) & 1 == 1
+            found = [shingles(t, words).tobytes() for t in batch.column("text").filter(pa.array(wanted)).to_pylist()]
+            keys = [xxhash.xxh3_128_digest(s) for s in found]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(found, pa.binary())], ["class", "shingles"])
 
     return run
 
@@ -213,9 +229,10 @@ def near_duplicates(
     groups = components(_candidates(classes, COORDINATES, MATCHES))
     members = groups.withColumnRenamed("member", "class").join(classes.drop("signature"), "class")
     members = saved(members.withColumn("size", F.sum("n").over(Window.partitionBy("root"))), "members")
-    wanted = members.select("class", "root", "size", F.col("id").alias("first_id"), F.col("text_key").alias("first_key"))
-    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
-    sets = texts.select("class", "root", "size", "text").mapInArrow(_sets(words), "class binary, root binary, size long, shingles binary")
+    # Sets are made again for one row of each candidate class; the bit map spares the other texts.
+    marks = _marks(members.select(F.xxhash64("id", "text_key").alias("key")))
+    keyed = rows.select(F.xxhash64("id", "text_key").alias("key"), "text")
+    sets = keyed.mapInArrow(_sets(words, marks), "class binary, shingles binary").join(members.select("class", "root", "size"), "class")
     dealt = block_pairs(sets, "class", F.col("size"), SET_BLOCK).repartition("root", "pair")
     links = dealt.sortWithinPartitions("root", "pair").mapInArrow(_links(percent), "a binary, b binary")
 
