@@ -68,7 +68,7 @@ def block_pairs(df: DataFrame, member: str, size: Column, most: int) -> DataFram
 
 
 def running_total(
-    df: DataFrame, key: str, amount: Column, order: list[str], name: str, rows_per_bucket: int = 50_000
+    df: DataFrame, key: str, amount: Column, order: list[str], name: str, rows_per_bucket: int = 5_000
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same ``key`` that come earlier.
 
