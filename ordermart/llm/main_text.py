@@ -26,7 +26,7 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 # Elements whose content is no text to read.
-_UNREAD = frozenset("script style noscript template svg head iframe object textarea select button canvas audio video".split())
+_UNREAD = frozenset("title script style noscript template svg head iframe object textarea select button canvas audio video".split())
 # Elements whose content ends only with their own end tag.
 _RAW = frozenset("script style textarea title noscript iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -187,7 +187,8 @@ def mix_sources(
 
     draws = spark.createDataFrame(list(shards([s.slots for s in shares], shard, seed)), "shard int, source_no int, first long, n long")
     shape = "shard int, source_no int, slot long, block long, words long"
-    slots = draws.repartition("shard", "source_no").mapInArrow(_slots(shares, keys, block), shape)
+    tasks = max(1, sum(s.slots for s in shares) // 100_000)
+    slots = draws.repartition(tasks, "shard", "source_no").mapInArrow(_slots(shares, keys, block), shape)
 
     numbered = spark.createDataFrame([(i, s.source, s.size, s.target) for i, s in enumerate(shares)], "source_no int, name string, source_size long, target double")
     known = rows.join(F.broadcast(numbered), F.col("source").eqNullSafe(F.col("name"))).drop("name")
