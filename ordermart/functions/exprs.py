@@ -130,3 +130,11 @@ def wall_clock(value) -> Column:
     time zone can shift it.
     """
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz`` by its own clock, whatever the session's time zone."""
+    t = col(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    day = F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000
+    return day + F.hour(t) * F.lit(3_600_000_000) + F.minute(t).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")

@@ -4,16 +4,15 @@
 (``shop_orders.parquet``, ``order_items.parquet``, ...).  Every job returns
 a lazy DataFrame; nothing is collected to the driver.
 
-Star-based jobs share one star per session and data folder: the dimensions
-and facts are built once, persisted (memory, spilling to disk) and reused by
-every later star question, as a warehouse would reuse its built star.
+Star-based jobs share one star per session and data folder: it is built,
+checked and written once, and every later star question reads the written
+tables.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from ordermart.plans import storage as ST
 from ordermart.plans import dimensions as D
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
-from ordermart.plans.star import Star, build_dimensions, star_from_dimensions
+from ordermart.plans.star import Star
 from ordermart.session import new_work_dir
 from ordermart.sources import schemas as S
 from ordermart.sources.tables import Sources, conform, read_sources, table_path
@@ -45,39 +44,22 @@ def sources(spark: SparkSession, data_dir: str) -> Sources:
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    """The star over ``data_dir``, built once per session and persisted."""
+    """The star over ``data_dir``, written once per session; :func:`drop_star` has it built anew."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _STAR_LOCK:
         cached = _STARS.get(key)
         if cached is not None:
             return cached
-        src = read_sources(spark, data_dir)
-        level = StorageLevel.MEMORY_AND_DISK
-        dims = build_dimensions(src)
-        dims = Fx.Dimensions(*(d.persist(level) for d in (
-            dims.d_date, dims.d_customer, dims.d_seller, dims.d_product, dims.d_payment_type)))
-        built = star_from_dimensions(src, dims)
-        built = Star(
-            built.d_date,
-            built.d_customer,
-            built.d_seller,
-            built.d_product,
-            built.d_payment_type,
-            built.f_order.persist(level),
-            built.f_order_item.persist(level),
-        )
+        built = P.write_star(spark, read_sources(spark, data_dir), new_work_dir(spark, "star"))
         _STARS[key] = built
         return built
 
 
 def drop_star(spark: SparkSession, data_dir: str) -> None:
-    """Forget and unpersist the star built for ``data_dir`` in this session (it is rebuilt on next use)."""
+    """Forget the star built for ``data_dir`` in this session, for instance after its tables changed."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _STAR_LOCK:
-        built = _STARS.pop(key, None)
-    if built is not None:
-        for df in built.by_name().values():
-            df.unpersist()
+        _STARS.pop(key, None)
 
 
 # ---------------------------------------------------------------- building blocks

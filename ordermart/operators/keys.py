@@ -3,15 +3,14 @@
 A global ``row_number()`` would pull the whole table into one task.  Instead
 the rows are range-partitioned on the ordering columns and sorted within each
 partition, so the partitions are in global order.  Each row's position inside
-its partition comes from ``monotonically_increasing_id`` (whose low 33 bits
-are that position), the per-partition row counts are aggregated into a table
+its partition is its row number there, the per-partition row counts are aggregated into a table
 with one row per partition, and a row's key is the number of rows in earlier
 partitions plus its own position plus one.
 
-Both branches read the same range exchange, which Spark reuses, and the order
-inside a partition is fully determined by the ordering columns (ties only
-between identical rows), so recomputation after a lost executor assigns the
-same keys.  The offset table has one row per partition: its size is bounded
+The partitioned rows are written to the checkpoint folder before they are
+counted and numbered.  Range bounds come from a sample, so two computations of
+the same partitioning may cut the rows differently; with the written copy both
+steps see one and the same, also after a lost executor.  The offset table has one row per partition: its size is bounded
 by the partition count, which makes broadcasting it safe at any data size.
 
 Row ids whose values need only be distinct (:func:`add_row_id`) skip the
@@ -23,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import shared_dir
+
 _PID = "__key_partition"
 _POS = "__key_position"
 
@@ -34,6 +35,13 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(1, int(conf))
 
 
+def ranged_once(df: DataFrame, order_by: list[str | Column], partition: str, num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``order_by`` with the partition's number in ``partition``, fixed by a checkpoint."""
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_num_partitions(df, num_partitions), *order_by)
+    return ranged.withColumn(partition, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def with_surrogate_key(
     df: DataFrame,
     order_by: list[str | Column],
@@ -47,13 +55,8 @@ def with_surrogate_key(
     columns when the natural key may repeat.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = _num_partitions(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    )
+    local = Window.partitionBy(_PID).orderBy(*cols)
+    ranged = ranged_once(df, cols, _PID, num_partitions)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__rows"))
     # One row per partition: a cumulative sum over it is tiny work.
     offsets = counts.select(
@@ -62,8 +65,9 @@ def with_surrogate_key(
             "__offset"
         ),
     ).fillna(0, subset=["__offset"])
-    keyed = ranged.join(F.broadcast(offsets), _PID, "inner").withColumn(
-        name, (F.col("__offset") + F.col(_POS) + F.lit(1)).cast(key_type)
+    placed = ranged.withColumn(_POS, F.row_number().over(local))
+    keyed = placed.join(F.broadcast(offsets), _PID, "inner").withColumn(
+        name, (F.col("__offset") + F.col(_POS)).cast(key_type)
     )
     return keyed.select(name, *df.columns)
 
@@ -77,8 +81,6 @@ def add_row_id(df: DataFrame, name: str) -> DataFrame:
     checkpoint folder first, so the count pass and the numbering pass read
     the same tagged rows even if a task is recomputed.
     """
-    from ordermart.session import shared_dir
-
     shared_dir(df.sparkSession)
     tagged = (
         df.withColumn(_PID, F.spark_partition_id())

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.keys import ranged_once
+
 _PID = "__ord_partition"
 
 
@@ -31,8 +33,7 @@ def with_rank_and_running_sum(
     ``order_by`` must be a total order (end it with a unique column).  NULL
     values count as 0 in the running sum.
     """
-    n = num_partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn(_PID, F.spark_partition_id())
+    ranged = ranged_once(df, order_by, _PID, num_partitions)
     local = Window.partitionBy(_PID).orderBy(*order_by)
     v = F.coalesce(F.col(value), F.lit(0))
     with_local = ranged.withColumn("__pos", F.row_number().over(local)).withColumn(
@@ -71,9 +72,8 @@ def with_previous(
     nearest earlier non-empty partition when that row has the same key.  The
     edge table has one row per partition and is broadcast.
     """
-    n = num_partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"))
     sort_cols = [key, *order_by]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    ranged = ranged_once(df, sort_cols, _PID, num_partitions)
     local = Window.partitionBy(_PID, key).orderBy(*order_by)
     with_lag = ranged.select(
         "*",
@@ -112,10 +112,7 @@ def longest_true_run(
     run, all TRUE), and the slices of a key, one per partition it spans, are
     folded in partition order with ``aggregate``.
     """
-    n = num_partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"))
-    ranged = df.select(key, *order_by, flag).repartitionByRange(n, key, *order_by).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    ranged = ranged_once(df.select(key, *order_by, flag), [key, *order_by], _PID, num_partitions)
     w = Window.partitionBy(_PID, key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Rows with the same count of FALSE rows before them form one run of TRUE rows.
     tagged = ranged.withColumn("__falses", F.sum(F.when(~F.col(flag), 1).otherwise(0)).over(w))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
-from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.ordered import longest_true_run, with_previous, with_rank_and_running_sum
 from ordermart.plans import facts as Fx
 from ordermart.plans.questions import item_categories
@@ -326,7 +325,7 @@ def installment_profile(src: Sources) -> DataFrame:
 def category_translation_coverage(src: Sources) -> DataFrame:
     """Product categories without an exact translation, with their products, item lines and revenue."""
     untranslated = src.products.where(F.col("product_category_name").isNotNull()).join(
-        broadcast_if_small(src.translation.select("product_category_name")), "product_category_name", "left_anti"
+        src.translation.select("product_category_name"), "product_category_name", "left_anti"
     )
     products = untranslated.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products"))
     per_product = src.items.groupBy("product_id").agg(
@@ -381,7 +380,7 @@ def category_monthly_trend(src: Sources) -> DataFrame:
 
 def buyer_repeat_interval(src: Sources) -> DataFrame:
     """Per purchase month: repeat orders and the days since each buyer's previous order."""
-    orders = buyer_orders(src).select("buyer", "order_purchase_timestamp", "order_id")
+    orders = buyer_orders(src).where("buyer is not null").select("buyer", "order_purchase_timestamp", "order_id")
     with_prev = with_previous(orders, "buyer", ["order_purchase_timestamp", "order_id"], ["order_purchase_timestamp"])
     repeats = with_prev.where(F.col("prev_order_purchase_timestamp").isNotNull()).select(
         X.month_start("order_purchase_timestamp").alias("purchase_month"),

@@ -1,11 +1,8 @@
 """Category baskets: pair co-occurrence and frequent category sets.
 
-A basket is the set of categories of one order's item lines.  Pair counts
-are the entries of X^T X for the order-by-category incidence matrix X: each
-task multiplies the incidence block of its own baskets (a dense NumPy matrix
-over the category dictionary) and emits one partial count per category pair
-it saw, which a shuffle then sums.  No task materialises the pairs of a
-basket as rows.
+A basket is the set of categories of one order's item lines.  Pairs come from
+joining baskets with themselves on the order; every task counts its pairs
+before they are shuffled.
 
 Frequent sets use Spark's parallel FP-growth, whose conditional databases
 grow linearly in basket size.
@@ -14,10 +11,7 @@ grow linearly in basket size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +19,6 @@ from pyspark.sql import functions as F
 from ordermart.plans.questions import item_categories
 from ordermart.sources.tables import Sources
 
-# Largest category dictionary handled with a dense k x k count matrix per task
-# (4096^2 int64 counts = 128 MiB).  Larger dictionaries are rejected rather
-# than approximated.
-MAX_DENSE_CATEGORIES = 4096
 # Minimum support of a frequent set: this share of baskets, and at least 2.
 MIN_SUPPORT_SHARE = 0.001
 MIN_SUPPORT_FLOOR = 2
@@ -39,55 +29,12 @@ def baskets(src: Sources) -> DataFrame:
     return item_categories(src).select("order_id", "category").distinct()
 
 
-# Cells of one dense incidence block (rows x categories).
-_BLOCK_CELLS = 4_000_000
-
-
-def _pair_counts(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Sum of X^T X over this task's baskets, as (a, b, orders) for a < b with a count."""
-    counts = np.zeros((k, k), dtype=np.int64)
-    step = max(1, _BLOCK_CELLS // k)
-    for pdf in batches:
-        for start in range(0, len(pdf), step):
-            chunk = pdf["idx"].iloc[start : start + step]
-            rows = np.repeat(np.arange(len(chunk)), chunk.map(len).to_numpy())
-            cols = np.concatenate(chunk.to_numpy()).astype(np.int64)
-            x = np.zeros((len(chunk), k), dtype=np.int32)
-            x[rows, cols] = 1
-            counts += (x.T @ x).astype(np.int64)
-    a, b = np.nonzero(np.triu(counts, k=1))
-    yield pd.DataFrame({"a": a.astype(np.int64), "b": b.astype(np.int64), "orders": counts[a, b]})
-
-
 def category_cooccurrence(src: Sources) -> DataFrame:
     """(category_a, category_b, orders) for every pair of categories bought in one order, a < b."""
-    lines = baskets(src)
-    spark = lines.sparkSession
-    # The dictionary is bounded by MAX_DENSE_CATEGORIES (checked with a limit),
-    # so it is collected once, in code-point order, and broadcast.
-    names_in_order = [
-        r[0] for r in lines.select("category").distinct().orderBy("category").limit(MAX_DENSE_CATEGORIES + 1).collect()
-    ]
-    k = len(names_in_order)
-    if k > MAX_DENSE_CATEGORIES:
-        raise ValueError(f"more than {MAX_DENSE_CATEGORIES} categories exceed the dense pair-count limit")
-    if k < 2:
-        return spark.createDataFrame([], "category_a string, category_b string, orders bigint")
-    cats = F.broadcast(spark.createDataFrame(list(enumerate(names_in_order)), "idx long, category string"))
-    per_order = (
-        lines.join(cats, "category", "inner")
-        .groupBy("order_id")
-        .agg(F.collect_list("idx").alias("idx"))
-        .select("idx")
-    )
-    partial = per_order.mapInPandas(lambda it: _pair_counts(it, k), "a long, b long, orders long")
-    summed = partial.groupBy("a", "b").agg(F.sum("orders").alias("orders"))
-    names = cats
-    return (
-        summed.join(names.select(F.col("idx").alias("a"), F.col("category").alias("category_a")), "a")
-        .join(names.select(F.col("idx").alias("b"), F.col("category").alias("category_b")), "b")
-        .select("category_a", "category_b", F.col("orders").cast("bigint").alias("orders"))
-    )
+    a = baskets(src).withColumnRenamed("category", "category_a")
+    b = baskets(src).withColumnRenamed("category", "category_b")
+    pairs = a.join(b, "order_id").where("category_a < category_b")
+    return pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def min_orders_for(basket_count: int) -> int:

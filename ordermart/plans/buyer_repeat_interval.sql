@@ -2,7 +2,7 @@
 WITH o AS (
   SELECT c.customer_unique_id AS buyer, o.order_id, o.order_purchase_timestamp
   FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
-  WHERE o.order_purchase_timestamp IS NOT NULL
+  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL
 ),
 g AS (
   SELECT order_purchase_timestamp,

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
-from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.keys import with_surrogate_key
 from ordermart.sources import schemas as S
 from ordermart.sources.tables import conform
@@ -89,10 +88,9 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with their exact-match English category (NULL if untranslated).
 
-    The translation list is a reference table of a few dozen rows; after its
-    size is checked it is broadcast to the product scan.
+    The planner broadcasts the translation list as long as its size allows.
     """
-    english = broadcast_if_small(translation.select("product_category_name", "product_category_name_english"))
+    english = translation.select("product_category_name", "product_category_name_english")
     joined = products.select(*S.PRODUCTS.columns).join(english, on="product_category_name", how="left")
     return conform(with_surrogate_key(joined, S.PRODUCTS.columns, "product_key"), S.D_PRODUCT)
 

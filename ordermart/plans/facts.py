@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
 from ordermart.operators.dedup import keep_latest
-from ordermart.operators.joins import broadcast_if_small
 from ordermart.sources import schemas as S
 from ordermart.sources.tables import Sources, conform
 
@@ -154,8 +153,8 @@ def fact_orders_base(src: Sources, d_customer: DataFrame) -> DataFrame:
 
 def fact_order(src: Sources, dims: Dimensions) -> DataFrame:
     """One row per order with a found customer and a purchase time (see ``F_ORDER``)."""
-    cal = broadcast_if_small(dims.d_date)
-    ptypes = broadcast_if_small(dims.d_payment_type)
+    cal = dims.d_date
+    ptypes = dims.d_payment_type
     base = fact_orders_base(src, dims.d_customer).select(
         "order_id",
         "customer_key",
@@ -207,7 +206,7 @@ def fact_order(src: Sources, dims: Dimensions) -> DataFrame:
 
 def fact_order_item(src: Sources, dims: Dimensions) -> DataFrame:
     """One row per item line whose order, customer, product and seller are found."""
-    cal = broadcast_if_small(dims.d_date)
+    cal = dims.d_date
     orders = fact_orders_base(src, dims.d_customer).select(
         "order_id",
         "customer_key",

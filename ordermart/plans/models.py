@@ -82,7 +82,8 @@ def _order_features(src: Sources) -> DataFrame:
     s_pt = cents.select(F.col("zip_code_prefix").alias("seller_zip_code_prefix"), F.col("lat").alias("s_lat"),
                         F.col("lng").alias("s_lng"))
     j = (
-        orders.join(_order_item_features(src), "order_id", "inner")
+        orders.join(_order_item_features(src), "order_id", "left")
+        .fillna(0, ["n_items", "gmv", "freight", "weight", "volume", "n_sellers"])
         .join(customers, "customer_id", "left")
         .join(sellers, "main_seller", "left")
         .join(c_pt, "customer_zip_code_prefix", "left")
@@ -105,9 +106,8 @@ NUMERIC_ORDER_FEATURES = ["est_days_f", "month", "dow", "n_items", "gmv", "freig
                           "n_sellers", "distance_km"]
 
 
-# States with fewer training orders borrow the overall median, shifted by
-# their mean offset, instead of trusting a noisy median of their own.
-MIN_STATE_ORDERS = 30
+# How many training orders the overall median is worth beside a state's own.
+PRIOR_ORDERS = 10
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -117,11 +117,11 @@ def delivery_days_model(src: Sources) -> DataFrame:
     Delivery time is driven by where the buyer lives, so the model learns,
     per customer state, the median time from purchase to delivery (in
     fractional days) over the training orders, shrunk towards the overall
-    median for thinly populated states.  A prediction is the number of
+    median by a fixed number of orders.  A prediction is the number of
     midnights that median duration crosses from the purchase time of day,
     which is the calendar-day count the target measures.  Training is one
-    grouped aggregation with quantile sketches; scoring is a broadcast join
-    to the per-state table (one row per state).
+    grouped aggregation with quantile sketches; scoring joins the per-state
+    table, which has one row per state.
     """
     orders = src.orders.where(
         F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
@@ -129,38 +129,27 @@ def delivery_days_model(src: Sources) -> DataFrame:
     orders = orders.join(src.items.select("order_id").distinct(), "order_id", "left_semi")
     states = src.customers.select("customer_id", F.coalesce("customer_state", F.lit("?")).alias("state"))
     start = F.col("order_purchase_timestamp")
-    day_fraction = (
-        F.timestamp_diff("MICROSECOND", F.date_trunc("day", start), start).cast("double") / MICROS_PER_DAY
-    )
+    bought = X.wall_micros(start)
+    day_fraction = F.pmod(bought, F.lit(MICROS_PER_DAY)).cast("double") / MICROS_PER_DAY
     rows = orders.join(states, "customer_id", "left").select(
         "order_id",
         "order_purchase_timestamp",
         F.coalesce("state", F.lit("?")).alias("state"),
         day_fraction.alias("day_fraction"),
-        (
-            F.timestamp_diff("MICROSECOND", start, F.col("order_delivered_customer_date")).cast("double")
-            / MICROS_PER_DAY
-        ).alias("duration"),
+        ((X.wall_micros("order_delivered_customer_date") - bought).cast("double") / MICROS_PER_DAY).alias("duration"),
     )
     train, score = _split(rows, "order_purchase_timestamp")
-    overall = train.agg(
-        F.percentile_approx("duration", 0.5, 100_000).alias("g_median"), F.avg("duration").alias("g_mean")
-    )
+    overall = train.agg(F.percentile_approx("duration", 0.5, 100_000).alias("g_median"))
     per_state = train.groupBy("state").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("duration", 0.5, 100_000).alias("median"),
-        F.avg("duration").alias("mean"),
     )
     g_median = overall.select("g_median").scalar()
-    g_mean = overall.select("g_mean").scalar()
     table = per_state.select(
         "state",
-        F.when(F.col("n") >= MIN_STATE_ORDERS, F.col("median"))
-        .otherwise(g_median + F.col("mean") - g_mean)
-        .alias("expected"),
+        ((F.col("n") * F.col("median") + PRIOR_ORDERS * g_median) / (F.col("n") + PRIOR_ORDERS)).alias("expected"),
     )
-    # One row per state code: a bounded lookup, broadcast to the scored orders.
-    scored = score.join(F.broadcast(table), "state", "left").select(
+    scored = score.join(table, "state", "left").select(
         "order_id", F.floor(F.col("day_fraction") + F.coalesce("expected", g_median)).cast("double").alias(
             "predicted_days"
         )

@@ -4,11 +4,11 @@
 numbers the geolocation rows, validates every key before anything is
 written, then replaces the nine source tables and reports their row counts.
 
-``build_star`` builds the dimensions, writes them and reads them back so the
-facts are built on fixed keys, writes the facts, stores column statistics
-with every star table, and reconciles the written facts with the source.
-Mismatches are logged as warnings; the job never fails on them and never
-writes to the source layer.
+``build_star`` writes the dimensions, builds the facts on the written keys,
+checks keys and references, publishes all seven tables together, stores column
+statistics with them and reconciles the facts with the source.  Differences
+there are logged as warnings and never fail the job; a broken key or reference
+does, and leaves the earlier star in place.
 """
 
 from __future__ import annotations
@@ -39,6 +39,15 @@ SOURCE_TABLES = tuple(S.SOURCE_SPECS)
 # select the declared columns, so it never shows in the facts' schema.
 FACT_MONTH = "purchase_month"
 
+# Dimensions with their key and the fact columns that refer to it.
+STAR_KEYS = (
+    ("d_date", "date_key", "purchase_date_key", "delivered_date_key", "estimated_delivery_date_key", "shipping_limit_date_key"),
+    ("d_customer", "customer_key", "customer_key"),
+    ("d_seller", "seller_key", "seller_key"),
+    ("d_product", "product_key", "product_key"),
+    ("d_payment_type", "payment_type_key", "primary_payment_type_key"),
+)
+
 
 def _first_violation(checks: list[tuple[str, DataFrame]]) -> None:
     """Run the checks in order and raise on the first one that finds a violating row."""
@@ -115,30 +124,61 @@ def read_star(spark: SparkSession, base: str) -> Star:
     return Star(*(rd(n) for n in S.STAR_SPECS))
 
 
+def star_violations(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """The star's constraints by name, each with the rows that break it."""
+    checks = []
+    for name, key, *_ in STAR_KEYS:
+        required = list(S.STAR_SPECS[name].required)
+        checks += [(f"{name}.not_null", V.null_violations(tables[name], required)), (f"{name}.{key}", V.duplicate_keys(tables[name], [key]))]
+    for name in ("f_order", "f_order_item"):
+        checks.append((f"{name}.not_null", V.null_violations(tables[name], list(S.STAR_SPECS[name].required))))
+        for parent, key, *columns in STAR_KEYS:
+            for c in columns:
+                if c in tables[name].columns:
+                    checks.append((f"{name}.{c}", V.orphans(tables[name], [c], tables[parent], [key])))
+    return checks
+
+
+def write_star(spark: SparkSession, src: Sources, target: str) -> Star:
+    """Build the star at ``target`` and return it as written.
+
+    All seven tables are written as pending versions; the facts are built on the
+    written dimension keys.  Keys, required columns and references are checked
+    on these copies.  On a violation they are removed and the earlier star stays
+    current; otherwise all tables are published together.
+    """
+    pending: dict[str, str] = {}
+
+    def written(name: str) -> DataFrame:
+        fields = S.STAR_SPECS[name].schema
+        return spark.read.schema(fields).parquet(pending[name])
+
+    try:
+        dims = build_dimensions(src)
+        names = ("d_date", "d_customer", "d_seller", "d_product", "d_payment_type")
+        for name in names:
+            pending[name] = store.write_pending(getattr(dims, name), target, name)
+        built = star_from_dimensions(src, Fx.Dimensions(*map(written, names)))
+        for name, fact in (("f_order", built.f_order), ("f_order_item", built.f_order_item)):
+            # Facts are laid out by purchase month and sorted by order_id, so month
+            # filters prune folders and order joins skip row groups.
+            month = F.trunc(X.date_of_key("purchase_date_key"), "month").alias(FACT_MONTH)
+            pending[name] = store.write_pending(clustered(fact.select("*", month), FACT_MONTH, "order_id"), target, name, [FACT_MONTH])
+        _first_violation(star_violations({name: written(name) for name in S.STAR_SPECS}))
+    except BaseException:
+        for path in pending.values():
+            store.discard(spark, path)
+        raise
+    for path in pending.values():
+        store.publish(spark, path)
+    return read_star(spark, target)
+
+
 def build_star(spark: SparkSession, src: Sources, target: str) -> DataFrame:
-    """Build, write and check the star; returns the reconciliation report."""
-    dims = build_dimensions(src)
-    for name, df in (
-        ("d_date", dims.d_date),
-        ("d_customer", dims.d_customer),
-        ("d_seller", dims.d_seller),
-        ("d_product", dims.d_product),
-        ("d_payment_type", dims.d_payment_type),
-    ):
-        store.write_table(df, target, name)
-    fixed = Fx.Dimensions(
-        *(store.read_table(spark, target, n, S.STAR_SPECS[n].schema)
-          for n in ("d_date", "d_customer", "d_seller", "d_product", "d_payment_type"))
-    )
-    built = star_from_dimensions(src, fixed)
-    for name, fact in (("f_order", built.f_order), ("f_order_item", built.f_order_item)):
-        # Facts are laid out by purchase month and sorted by order_id, so month
-        # filters prune folders and order joins skip row groups.
-        month = F.trunc(X.date_of_key("purchase_date_key"), "month").alias(FACT_MONTH)
-        store.write_table(clustered(fact.select("*", month), FACT_MONTH, "order_id"), target, name, [FACT_MONTH])
+    """Build, check and write the star with its column statistics; returns the reconciliation report."""
+    written = write_star(spark, src, target)
     for name, spec in S.STAR_SPECS.items():
         store_table_stats(spark, target, name, spec.schema)
-    written = read_star(spark, target)
     return V.warn_on_deltas(C.reconciliation(src, written), log)
 
 

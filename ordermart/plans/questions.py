@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
-from ordermart.operators.joins import broadcast_if_small
 from ordermart.plans import facts as Fx
 from ordermart.plans.star import Star
 from ordermart.sources.tables import Sources
@@ -30,7 +29,7 @@ CANCELED = "canceled"
 
 def item_categories(src: Sources) -> DataFrame:
     """Item lines with their reporting category; lines without a category are dropped."""
-    english = broadcast_if_small(src.translation.select("product_category_name", "product_category_name_english"))
+    english = src.translation.select("product_category_name", "product_category_name_english")
     products = src.products.select("product_id", "product_category_name").join(
         english, "product_category_name", "left"
     )
@@ -50,7 +49,7 @@ def star_item_categories(star: Star) -> DataFrame:
 
 
 def _month_of_key(star: Star, key_col: str = "purchase_date_key") -> DataFrame:
-    cal = broadcast_if_small(star.d_date)
+    cal = star.d_date
     return cal.select(
         F.col("date_key").alias(key_col), F.make_date("year", "month", F.lit(1)).alias("purchase_month")
     )
@@ -316,7 +315,7 @@ def payment_mix_rel(src: Sources) -> DataFrame:
 
 
 def payment_mix_star(star: Star) -> DataFrame:
-    ptypes = broadcast_if_small(star.d_payment_type).select(
+    ptypes = star.d_payment_type.select(
         F.col("payment_type_key").cast("int").alias("primary_payment_type_key"), "payment_type"
     )
     per_order = star.f_order.join(ptypes, "primary_payment_type_key", "inner").select(

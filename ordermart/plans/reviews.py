@@ -72,7 +72,7 @@ def review_response_time(src: Sources) -> DataFrame:
     r = dedup_reviews(src.reviews).where(
         F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
     )
-    diff = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    diff = X.wall_micros("review_answer_timestamp") - X.wall_micros("review_creation_date")
     per_month = r.select(X.month_start("review_creation_date").alias("review_month"), diff.alias("_us"))
     agg = per_month.groupBy("review_month").agg(
         F.count(F.lit(1)).alias("reviews"),

@@ -78,13 +78,13 @@ def write_table(
     return path
 
 
-def write_pending(df: DataFrame, base: str, name: str) -> str:
+def write_pending(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a version of ``name`` that readers do not see yet; returns its path.
 
     :func:`publish` makes it the current version, :func:`discard` removes it.
     """
     path = f"{base.rstrip('/')}/{name}/pending-{_new_version_name()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
     return path
 
 

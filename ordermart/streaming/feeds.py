@@ -20,7 +20,6 @@ a seller-week, a review), held in the state store across restarts.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +32,6 @@ from ordermart.sources import schemas as S
 from ordermart.sources import store
 
 DELIVERED = "delivered"
-_EPOCH = _dt.datetime(1970, 1, 1)
 _LONG_MAX = 2**63 - 1
 
 
@@ -166,7 +164,7 @@ def weekly_seller_gmv(
 
 
 def _micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", X.wall_clock(_EPOCH), ts)
+    return X.wall_micros(ts)
 
 
 def review_version_key() -> Column:

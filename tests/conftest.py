@@ -1,28 +1,8 @@
-import os
-
-import duckdb
 import pytest
+from datasets import data_dir, duck_for
 
 from ordermart.session import get_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-SOURCE_TABLES = (
-    "shop_orders",
-    "customers",
-    "sellers",
-    "products",
-    "category_translation",
-    "order_items",
-    "order_payments",
-    "order_reviews",
-    "geolocation",
-)
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,15 +13,6 @@ def spark(tmp_path_factory):
     yield s
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_sf001():
     return duck_for(data_dir("sf0.01"))

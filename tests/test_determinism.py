@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from datasets import data_dir
 from ordermart import jobs
 
 QUERIES = [

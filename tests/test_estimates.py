@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from ordermart.plans import approx as AP
 from ordermart.plans import baskets as B
 from ordermart.plans import facts as Fx

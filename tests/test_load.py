@@ -244,7 +244,7 @@ def test_read_feed_keeps_text_and_nulls(spark, tmp_path):
 
 
 def test_answer_all_questions_writes_every_result(spark, tmp_path):
-    from conftest import data_dir
+    from datasets import data_dir
     from ordermart.plans import questions as Q
     from ordermart.sources.tables import read_sources
 

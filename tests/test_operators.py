@@ -43,7 +43,7 @@ def test_row_ids_keep_repeated_rows(spark):
 
 
 def test_geolocation_ids_are_distinct_and_rows_kept(spark):
-    from conftest import data_dir
+    from datasets import data_dir
     from ordermart import jobs
 
     got = jobs.load_geolocation(spark, data_dir("odd"))

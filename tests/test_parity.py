@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from datasets import data_dir
 from ordermart.plans import questions as Q
 from ordermart.plans.star import build_star
 from ordermart.sources.tables import Sources, read_sources

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from ordermart import jobs
 from ordermart.plans import questions as Q
 

@@ -7,7 +7,7 @@ repeated keys.
 import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows
-from conftest import data_dir
+from datasets import data_dir
 from ordermart import jobs
 from ordermart.plans import reference_sql, reference_sql_names
 

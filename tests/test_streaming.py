@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from datasets import data_dir
 from ordermart import jobs
 from ordermart.plans import facts as Fx
 from ordermart.sources.tables import read_sources
