@@ -203,7 +203,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     rows = marked.mapInArrow(_labels, "feature string, inside boolean, n long").groupBy("feature", "inside").agg(F.sum("n").alias("n")).collect()
     counts = {(r["feature"], r["inside"]): r["n"] for r in rows}
     total = {i: sum(n for (_, inside), n in counts.items() if inside == i) for i in (True, False)}
-    share = lambda f, i: (counts.get((f, i), 0) + 1) / (total[i] + 100)
+    share = lambda f, i: (counts.get((f, i), 0) + 1) / (total[i] + 100)
     return {f: math.log(share(f, True) / share(f, False)) for f in {f for f, _ in counts}}
 
 

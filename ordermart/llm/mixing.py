@@ -129,7 +129,7 @@ def _slots(shares: list[Share], keys: list[int], block: int) -> Callable[[Iterab
                     here = slot // n == turn
                     found[here] = permuted(slot[here] % n, n, keys[s] + int(turn))
                 words = np.where(slot == shares[s].slots - 1, shares[s].last, block)
-                same = lambda v, k=len(slot): pa.array(np.full(k, v, np.int32))
+                same = lambda v, k=len(slot): pa.array(np.full(k, v, np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [same(row["shard"]), same(s), pa.array(slot), pa.array(found), pa.array(words.astype(np.int64))],
                     ["shard", "source_no", "slot", "block", "words"],

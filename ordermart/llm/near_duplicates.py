@@ -113,7 +113,7 @@ def _collisions(matches: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
                 continue
             ids = group.column("class").to_pylist()
             signs = group.column("signature").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-            agree = lambda x, rest, s=signs: (s[rest] == s[x]).sum(1) >= matches
+            agree = lambda x, rest, s=signs: (s[rest] == s[x]).sum(1) >= matches
             out += ((min(ids[x], ids[y]), max(ids[x], ids[y])) for x, y in _stars(agree, len(ids)))
             if len(out) > 10_000:
                 yield _edges(sorted(set(out)))

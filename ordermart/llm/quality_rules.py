@@ -91,14 +91,14 @@ def text_statistics(
     ).otherwise(F.array().cast("array<bigint>"))
     rows = rows.withColumn("windows", window)
     rows = rows.withColumn("sorted", F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-    same = lambda x, at: F.coalesce(F.get("sorted", at)["h"] == x["h"], F.lit(False))
+    same = lambda x, at: F.coalesce(F.get("sorted", at)["h"] == x["h"], F.lit(False))
     repeated = F.filter("sorted", lambda x, k: same(x, k - 1) | same(x, k + 1))
     rows = rows.withColumn("places", F.sort_array(F.transform(repeated, lambda x: x["i"])))
     # A window adds the words up to the next repeated window, three at most.
     following = F.zip_with("places", F.slice("places", 2, F.greatest(F.size("places"), F.lit(1))), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
     covered = F.aggregate(following, F.lit(0), lambda total, x: total + x)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
+    count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     rows = rows.withColumn("lines", lines)
     return rows.select(
         *(["row"] if keep else []),

@@ -61,7 +61,7 @@ def linkable_parts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[in
     if not named and not any(kind == 1 for _, kind, _ in base):
         return []
     taken = [(a, b) for a, _, b in base]
-    free = lambda a, b: all(b <= x or y <= a for x, y in taken)
+    free = lambda a, b: all(b <= x or y <= a for x, y in taken)
     parts: list[tuple[int, int, str, int | None]] = [(a, b, "key" if kind == 1 else "secret", None) for a, kind, b in base]
     parts += [(a, b, "identifier", 3) for a, b in named if free(a, b)]
     taken += named
@@ -104,7 +104,7 @@ def linked_weak_spans(parts: DataFrame, reach: int = REACH) -> DataFrame:
     binned = scopes.withColumn("bin", bins)
     placed = parts.withColumn("bin", F.floor(F.col("start") / reach)).join(binned, ["text_key", "bin"])
     placed = placed.where("start >= lo and end <= hi")
-    holds = lambda role: F.max((F.col("role") == role).cast("int")) == 1
+    holds = lambda role: F.max((F.col("role") == role).cast("int")) == 1
     span = F.struct("start", F.col("weak").alias("kind"), "end")
     whole = placed.groupBy("text_key", "scope").agg(
         (holds("secret") & (holds("key") | (holds("identifier") & holds("endpoint")))).alias("complete"),
@@ -116,7 +116,7 @@ def linked_weak_spans(parts: DataFrame, reach: int = REACH) -> DataFrame:
 def _written(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined in order of start and kind."""
     names = F.array(*[F.lit(k) for k in KINDS])
-    text = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))
+    text = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))
     return F.array_join(F.transform(F.array_sort(spans), text), ",")
 
 
@@ -136,7 +136,7 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     weak = linked_weak_spans(parts.select("text_key", F.inline("parts")))
     joined = scanned.drop("parts").join(weak, "text_key", "left")
     spans = F.when(F.col("weak").isNull(), F.col("base")).otherwise(F.array_union("base", "weak"))
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return joined.select(
         F.col("id").alias("doc_id"),
         count(0).alias("n_assign"),
@@ -151,15 +151,15 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every one of the sorted ``spans`` replaced by :data:`MASK`; overlapping spans share a mask."""
-    part = lambda start, n: F.substr(text, (start + 1).cast("int"), n.cast("int"))
-    done = lambda out, at: F.struct(out.alias("out"), at.cast("long").alias("at"))
+    part = lambda start, n: F.substr(text, (start + 1).cast("int"), n.cast("int"))
+    done = lambda out, at: F.struct(out.alias("out"), at.cast("long").alias("at"))
 
     def add(so_far: Column, span: Column) -> Column:
         out, at = so_far["out"], so_far["at"]
         apart = done(F.concat(out, part(at, span["start"] - at), F.lit(MASK)), span["end"])
         return F.when(span["start"] >= at, apart).otherwise(done(out, F.greatest(at, span["end"])))
 
-    rest = lambda so_far: F.concat(so_far["out"], part(so_far["at"], F.length(text)))
+    rest = lambda so_far: F.concat(so_far["out"], part(so_far["at"], F.length(text)))
     return F.aggregate(spans, done(F.lit(""), F.lit(0)), add, rest)
 
 

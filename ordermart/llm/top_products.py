@@ -38,7 +38,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dims = np.array([len(v) for v in batch.column("v")], np.int32)
         for d in np.unique(dims):
             part = batch.take(pa.array(np.flatnonzero(dims == d)))
-            one = lambda values, kind, n=part.num_rows: pa.ListArray.from_arrays([0, n], values.cast(kind))
+            one = lambda values, kind, n=part.num_rows: pa.ListArray.from_arrays([0, n], values.cast(kind))
             matrix = part.column("v").flatten().to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -140,7 +140,7 @@ def top_products(
     Vectors that are NULL or hold NULL, NaN or infinite components take no part.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     v = vectors[vector_col].cast("array<double>")
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), v.alias("x")).where(F.col("x").isNotNull() & F.forall("x", finite))
     rows = rows.select("id", F.transform("x", lambda x: F.floor(x * scale)).alias("v"))

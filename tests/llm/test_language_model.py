@@ -18,7 +18,7 @@ def test_probabilities_of_a_context_sum_to_one():
 
 def test_held_out_texts_are_told_apart(spark):
     rng = random.Random(5)
-    kind = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+    kind = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
     rows = [(i, kind("abcdef") if i % 2 else kind("uvwxyz#"), i % 2 == 1 and i < 100, None) for i in range(200)]
     scores = {r.doc_id: r.score for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()}
     held_out = [(scores[i], i % 2) for i in range(100, 200)]

@@ -47,7 +47,7 @@ def test_sources_meet_targets_and_documents_their_limit(spark, hot):
     by_slots = {r.source_no: r.n for r in mix.slots.groupBy("source_no").agg({"words": "sum"}).toDF("source_no", "n").collect()}
     assert len(by_slots) == sum(t >= 0.5 for t in target.values())
     again = mix_sources(spark.createDataFrame(rows[::-1], DOCS), keep=["doc_id"]).documents.collect()
-    key = lambda r: (r.row.doc_id or -1, r.text_key or 0, r.taken)
+    key = lambda r: (r.row.doc_id or -1, r.text_key or 0, r.taken)
     assert sorted(map(key, got)) == sorted(map(key, again))
 
 

@@ -30,7 +30,7 @@ def test_statistics_equal_plain_counting(spark):
 def rows_and_labels(n):
     """Made-up texts of which every fifth is full of signs."""
     rng = random.Random(9)
-    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(2, 9)))
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(2, 9)))
     rows = [(i, " ".join(word() + ("##" if i % 5 == 0 else "") for _ in range(80)), None) for i in range(n)]
     return rows, [(i, int(i % 5 != 0)) for i in range(n // 2)] + [(None, 1), (3, None)]
 
