@@ -1,10 +1,18 @@
 """Scoring documents by the cross-entropy difference of two language models.
 
-One n-gram model is trained on the texts that others should resemble, the
-other on the whole corpus.  Both predict each byte of the UTF-8 text from the two
-before it, so they share one vocabulary of 256 tokens and no text has unknown
-words in any language.  A document's score is the mean difference of the two
-losses per token: the lower, the closer to the target texts.
+One model is trained on the texts that others should resemble, the other on the
+whole corpus.  Both predict every word, and the end of the text, over one
+vocabulary: all words of the corpus.  The corpus counts are scaled to the size of
+the target texts, so that the same share of the words means the same probability
+in both.  A document's score is the mean difference of the two losses per token:
+the lower, the closer to the target texts.
+
+A model's loss is the mean of two: of the word by itself, and of the word after the one before.
+With a fixed count added to everything, a token's difference is then a sum of
+one term for each n-gram.  The terms come from one table of n-grams, which
+grows with the corpus and stays distributed.  Documents look up the n-grams that
+make up a noticeable share of all text in a small copy, whose size that share
+bounds, and the others by a join.
 """
 
 from __future__ import annotations
@@ -13,59 +21,94 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every trigram has a number below this, which bounds the model.
-TRIGRAMS = 2**24
-# How many observations the shorter context is worth.
-PRIOR = 8.0
+from ordermart.llm.common import pieces, saved
 
+# What every word and bigram of the vocabulary counts before any is seen.
+ADDED = 0.5
+# An n-gram is common if it is more than one in this many; so no more than this many contexts or bigrams are.
+COMMON = 2**16
 
-def trigrams(text: str | None) -> np.ndarray:
-    """Number of the trigram that ends in each byte of ``text``; two zero bytes stand before the first."""
-    data = np.frombuffer(b"\0\0" + (text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.int32)
-    return (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+_START, _END = np.uint64(1), np.uint64(2)
+
+
+def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each token's context and of each token with its context; none for a text without words.
+
+    A-Z are lower-cased and words are parted by ASCII white space.
+    """
+    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    context, token = np.append(_START, words), np.append(words, _END)
+    both = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + token
+    return context.view(np.int64), both.view(np.int64)
 
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = list(zip(batch.column("text").to_pylist(), batch.column("target").to_pylist(), strict=True))
-        if not texts:
-            continue
-        found = [np.concatenate([np.empty(0, np.int32), *(trigrams(t) for t, own in texts if own == which)]) for which in (True, False)]
-        target, other = (np.bincount(f, minlength=TRIGRAMS) for f in found)
-        seen = np.flatnonzero(target + other)
-        columns = [seen, target[seen], target[seen] + other[seen]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["trigram", "target", "corpus"])
-
-
-def log_probabilities(code: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Log probability of each trigram's last byte given the two before, smoothed with shorter contexts."""
-    a_b, b_c, b, c = code >> 8, code & 0xFFFF, (code >> 8) & 0xFF, code & 0xFF
-    pairs = np.bincount(b_c, count, 2**16)
-    singles = np.bincount(c, count, 2**8)
-    p = (singles[c] + 1) / (count.sum() + 256)
-    p = (pairs[b_c] + PRIOR * p) / (np.bincount(b, count, 2**8)[b] + PRIOR)
-    p = (count + PRIOR * p) / (np.bincount(a_b, count, 2**16)[a_b] + PRIOR)
-    return np.log(p)
-
-
-def _scores(code: np.ndarray, difference: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(TRIGRAMS, np.float32)
-        table[code] = difference
-        for batch in batches:
-            found = [trigrams(t) for t in batch.column("text").to_pylist()]
-            score = [float(table[f].mean(dtype=np.float64)) if len(f) else 0.0 for f in found]
+    for batch in (p for b in batches for p in pieces(b, 2000)):
+        own = batch.column("target").to_pylist()
+        found = [ngrams(t) for t in batch.column("text").to_pylist()]
+        for size in (1, 2):
+            keys = [f[size - 1] for f in found]
+            key, at = np.unique(np.concatenate(keys), return_inverse=True)
+            of_target = np.repeat(np.array(own, bool), [len(k) for k in keys])
+            columns = [key, np.bincount(at[of_target], minlength=len(key)), np.bincount(at, minlength=len(key))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array(score, pa.float64())],
-                ["doc_id", "n_tokens", "score"],
+                [pa.array(np.full(len(key), size, np.int32)), *(pa.array(c, pa.int64()) for c in columns)],
+                ["size", "key", "target", "corpus"],
             )
 
+
+def _lookups(common: np.ndarray, terms: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per document with the sum of its common terms, and one per other n-gram of it to look up."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (p for b in batches for p in pieces(b, 500)):
+            ids = batch.column("doc_id"), batch.column("text_key")
+            known, tokens, rare, times = [], [], [], []
+            for text in batch.column("text").to_pylist():
+                context, both = ngrams(text)
+                key, n = np.unique(np.concatenate([context, both]), return_counts=True)
+                at = np.minimum(np.searchsorted(common, key), max(0, len(common) - 1))
+                hit = common[at] == key if len(common) else np.zeros(len(key), bool)
+                known.append(float((terms[at[hit]] * n[hit]).sum()))
+                tokens.append(len(both))
+                rare.append(key[~hit])
+                times.append(n[~hit])
+            rows, zeros = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.zeros(len(rare), np.int64)
+            # The documents' own rows need no term; their keys only spread them.
+            own = batch.column("spread")
+            for doc, key, n, total, length, copies in (
+                (np.arange(len(rare)), own, zeros, np.array(known), np.array(tokens), zeros + 1),
+                (rows, np.concatenate(rare), np.concatenate(times), *(np.zeros(len(rows), t) for t in (float, np.int64, np.int64))),
+            ):
+                columns = [pa.array(key, pa.int64()), pa.array(n, pa.int64()), pa.array(total, pa.float64()), pa.array(length, pa.int64()), pa.array(copies, pa.int64())]
+                yield pa.RecordBatch.from_arrays(
+                    [*(i.take(pa.array(doc)) for i in ids), *columns], ["doc_id", "text_key", "key", "n", "known", "n_tokens", "copies"]
+                )
+
     return run
 
 
+def ngram_terms(docs: DataFrame) -> DataFrame:
+    """What each n-gram adds to a token's difference: (key, term, common), from ``text`` and ``target``."""
+    counted = docs.select("text", "target").mapInArrow(_counts, "size int, key long, target long, corpus long")
+    counts = saved(counted.groupBy("size", "key").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")), "ngrams")
+    whole = counts.where("size = 1").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"), F.count("*").alias("words")).first()
+    scale = (whole["target"] or 0) / (whole["corpus"] or 1)
+    more = lambda added: F.log(F.col("corpus") * scale + added) - F.log(F.col("target") + added)
+    # A context is followed by any word of the vocabulary, each with its added count.
+    # Starts are as many as ends, so a start's term as a context holds the end's as a word.
+    word = more(ADDED) - more(ADDED * whole["words"])
+    term = F.when(F.col("size") == 1, word).otherwise(more(ADDED)) / 2 if scale else F.lit(0.0)
+    return counts.select("key", term.alias("term"), (F.col("corpus") * COMMON > (whole["corpus"] or 0)).alias("common"))
+
+
 def cross_entropy_difference(
     docs: DataFrame, is_target: Column, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -73,16 +116,21 @@ def cross_entropy_difference(
 
     ``is_target`` marks the rows of ``docs`` to learn the target model from; the
     corpus model learns from all rows.  Returns one row per input row with
-    ``doc_id``, ``n_tokens`` and ``score``.  Texts that are NULL or empty score
-    0, as do all if no row is marked or every row is.
+    ``doc_id``, ``n_tokens`` (its words and the end) and ``score``.  Texts that
+    are NULL or have no words have no tokens and score 0, as do all if no row is
+    marked or every row is.  Rows with equal id and text get equal scores.
     """
     text = docs[text_col].cast("string").alias("text")
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text, F.coalesce(is_target, F.lit(False)).alias("target"))
-    counted = rows.select("text", "target").mapInArrow(_counts, "trigram long, target long, corpus long")
-    counts = counted.groupBy("trigram").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")).toPandas()
-    code, target, corpus = (counts[c].to_numpy(np.int64) for c in ("trigram", "target", "corpus"))
-    difference = np.zeros(len(code), np.float32)
-    if target.any():
-        difference = (log_probabilities(code, corpus) - log_probabilities(code, target)).astype(np.float32)
-    shape = "doc_id long, n_tokens long, score double"
-    return rows.select("doc_id", "text").mapInArrow(_scores(code.astype(np.int32), difference), shape)
+    terms = ngram_terms(rows)
+    common = terms.where("common").select("key", "term").toPandas().sort_values("key")
+    keyed = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
+    shape = "doc_id long, text_key long, key long, n long, known double, n_tokens long, copies long"
+    asked = keyed.mapInArrow(_lookups(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64)), shape)
+    met = asked.join(terms.where("not common").select("key", "term"), "key", "left")
+    total = F.sum(F.col("known") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("total")
+    found = met.groupBy("doc_id", "text_key").agg(total, F.sum("n_tokens").alias("tokens"), F.sum("copies").alias("copies"))
+    # Repeated rows are summed together, which leaves their mean as it is.
+    score = F.coalesce(F.try_divide("total", "tokens"), F.lit(0.0)).alias("score")
+    each = found.select("doc_id", (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"), score, F.col("copies").cast("int").alias("copies"))
+    return each.select("doc_id", "n_tokens", "score", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")

@@ -1,32 +1,65 @@
 import math
 import random
+from collections import Counter
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm.language_model import cross_entropy_difference, log_probabilities
+from ordermart.llm import language_model
+from ordermart.llm.language_model import ADDED, cross_entropy_difference
 
 DOCS = "doc_id long, text string, target boolean, score string"
 
 
-def test_probabilities_of_a_context_sum_to_one():
-    code = np.array([(97 << 16) | (98 << 8) | c for c in range(256)])
-    count = np.zeros(256, np.int64)
-    count[[1, 5]] = 3, 4
-    assert math.isclose(np.exp(log_probabilities(code, count)).sum(), 1, rel_tol=1e-9)
+def brute_force(rows):
+    """Mean loss differences by two models held in dictionaries."""
+    pairs = lambda text: list(zip(["<start>", *text.lower().split()], [*text.lower().split(), "<end>"], strict=True))
+    counts = {}
+    for which, texts in (("target", [r[1] for r in rows if r[2]]), ("corpus", [r[1] for r in rows])):
+        both = Counter(p for t in texts for p in pairs(t))
+        counts[which] = both, Counter(a for t in texts for a, _ in pairs(t))
+    total = {which: sum(context.values()) for which, (_, context) in counts.items()}
+    words = len(counts["corpus"][1])
+
+    def loss(which, pair):
+        both, context = counts[which]
+        times = total["target"] / total[which]
+        count = context["<start>" if pair[1] == "<end>" else pair[1]]
+        alone = (count * times + ADDED) / (total["target"] + ADDED * words)
+        after = (both[pair] * times + ADDED) / (context[pair[0]] * times + ADDED * words)
+        return -(math.log(alone) + math.log(after)) / 2
+
+    return {i: sum(loss("target", p) - loss("corpus", p) for p in pairs(t)) / len(pairs(t)) for i, t, *_ in rows}
+
+
+@pytest.mark.parametrize("common", [2**16, 20, 0])
+def test_scores_equal_those_of_two_models_in_memory(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(["a", "B", "b", "cé", "d", f"w{i}"], k=1 + i % 30)), i % 3 == 0, None) for i in range(120)]
+    got = {r.doc_id: r.score for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()}
+    assert got == pytest.approx(brute_force(rows))
 
 
 def test_held_out_texts_are_told_apart(spark):
     rng = random.Random(5)
-    kind = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
-    rows = [(i, kind("abcdef") if i % 2 else kind("uvwxyz#"), i % 2 == 1 and i < 100, None) for i in range(200)]
+    words = {like: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)] for like in (True, False)}
+    rows = [(i, " ".join(rng.choices(words[i % 2 == 1], k=40)), i % 2 == 1 and i < 100, None) for i in range(200)]
     scores = {r.doc_id: r.score for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()}
     held_out = [(scores[i], i % 2) for i in range(100, 200)]
     assert max(s for s, like in held_out if like) < min(s for s, like in held_out if not like)
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "x"), (1, None, None, "x"), (None, "", True, "x"), (2, "é" * 100_000, False, "x")]
+    rows = [(1, None, None, "x"), (1, None, None, "x"), (None, "", True, "x"), (2, "é " * 100_000, False, "x")]
     got = cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()
-    assert sorted((r.doc_id or 0, r.n_tokens, r.score) for r in got) == [(0, 0, 0.0), (1, 0, 0.0), (1, 0, 0.0), (2, 200_000, 0.0)]
+    assert sorted((r.doc_id or 0, r.n_tokens, r.score) for r in got) == [(0, 0, 0.0), (1, 0, 0.0), (1, 0, 0.0), (2, 100_001, 0.0)]
     assert cross_entropy_difference(spark.createDataFrame([], DOCS), F.col("target")).collect() == []
+
+
+def test_repeated_rows_score_as_one_would(spark):
+    rows = [(1, "a b a", True, None), (2, "a c", False, None), (2, "a c", False, None)]
+    got = cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in got) == [(1, 4), (2, 3), (2, 3)]
+    want = brute_force(rows)
+    assert all(math.isclose(r.score, want[r.doc_id]) for r in got)
