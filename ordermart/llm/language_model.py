@@ -2,17 +2,18 @@
 
 One model is trained on the texts that others should resemble, the other on the
 whole corpus.  Both predict every word, and the end of the text, over one
-vocabulary: all words of the corpus.  The corpus counts are scaled to the size of
-the target texts, so that the same share of the words means the same probability
-in both.  A document's score is the mean difference of the two losses per token:
-the lower, the closer to the target texts.
-
-A model's loss is the mean of two: of the word by itself, and of the word after the one before.
-With a fixed count added to everything, a token's difference is then a sum of
-one term for each n-gram.  The terms come from one table of n-grams, which
-grows with the corpus and stays distributed.  Documents look up the n-grams that
-make up a noticeable share of all text in a small copy, whose size that share
-bounds, and the others by a join.
+vocabulary: the words that make up a noticeable share of the corpus, and one token
+for all others.  The corpus counts are scaled to the size of the target texts, so
+that the same share of the words means the same probability in both.  A document's
+score is the mean difference of the two losses per token: the lower, the closer
+to the target texts.
+
+A model's loss is the mean of two: of the word by itself, and of the word after
+the one before.  With a fixed count added to everything, a token's difference is
+then a sum of one term for each word and bigram.  Their share bounds how many
+words and common bigrams there are, so every task has those at hand.  The table
+of all other bigrams grows with the corpus and stays distributed; a join looks
+them up.
 """
 
 from __future__ import annotations
@@ -29,86 +30,103 @@ from ordermart.llm.common import pieces, saved
 
 # What every word and bigram of the vocabulary counts before any is seen.
 ADDED = 0.5
-# An n-gram is common if it is more than one in this many; so no more than this many contexts or bigrams are.
-COMMON = 2**16
+# A word or bigram is common if it is more than one in this many; so fewer than this many are.
+COMMON = 2**18
 
-_START, _END = np.uint64(1), np.uint64(2)
+_RARE, _EDGE = np.uint64(0), np.uint64(1)
 
 
-def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each token's context and of each token with its context; none for a text without words.
+def tokens(text: str | None) -> np.ndarray:
+    """Hashes of the words of ``text`` between two marks of its edges; empty for a text without words.
 
     A-Z are lower-cased and words are parted by ASCII white space.
     """
     found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64)
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    context, token = np.append(_START, words), np.append(words, _END)
-    both = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + token
-    return context.view(np.int64), both.view(np.int64)
+    return np.concatenate([[_EDGE], words, [_EDGE]]).astype(np.uint64)
 
 
-def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (p for b in batches for p in pieces(b, 2000)):
-        own = batch.column("target").to_pylist()
-        found = [ngrams(t) for t in batch.column("text").to_pylist()]
-        for size in (1, 2):
-            keys = [f[size - 1] for f in found]
-            key, at = np.unique(np.concatenate(keys), return_inverse=True)
-            of_target = np.repeat(np.array(own, bool), [len(k) for k in keys])
-            columns = [key, np.bincount(at[of_target], minlength=len(key)), np.bincount(at, minlength=len(key))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(key), size, np.int32)), *(pa.array(c, pa.int64()) for c in columns)],
-                ["size", "key", "target", "corpus"],
-            )
+def _places(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the sorted ``table`` each key is, and whether it is there at all."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
 
 
-def _lookups(common: np.ndarray, terms: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per document with the sum of its common terms, and one per other n-gram of it to look up."""
+def _grams(texts: list[str | None], words: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of each text: the text's place, the word before it, and both as a bigram over ``words``."""
+    found = [tokens(t) for t in texts]
+    text = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    token = np.concatenate([np.empty(0, np.uint64), *found])
+    if words is not None:
+        token = np.where(_places(token, words)[1], token, _RARE)
+    same = text[:-1] == text[1:]
+    before, after = token[:-1][same], token[1:][same]
+    return text[:-1][same], before, (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + after
+
+
+def _counts(words: np.ndarray | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of words, or of bigrams once the vocabulary ``words`` is known."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in pieces(b, 500)):
-            ids = batch.column("doc_id"), batch.column("text_key")
-            known, tokens, rare, times = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                context, both = ngrams(text)
-                key, n = np.unique(np.concatenate([context, both]), return_counts=True)
-                at = np.minimum(np.searchsorted(common, key), max(0, len(common) - 1))
-                hit = common[at] == key if len(common) else np.zeros(len(key), bool)
-                known.append(float((terms[at[hit]] * n[hit]).sum()))
-                tokens.append(len(both))
-                rare.append(key[~hit])
-                times.append(n[~hit])
-            rows, zeros = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.zeros(len(rare), np.int64)
-            # The documents' own rows need no term; their keys only spread them.
-            own = batch.column("spread")
-            for doc, key, n, total, length, copies in (
-                (np.arange(len(rare)), own, zeros, np.array(known), np.array(tokens), zeros + 1),
-                (rows, np.concatenate(rare), np.concatenate(times), *(np.zeros(len(rows), t) for t in (float, np.int64, np.int64))),
+        for batch in (p for b in batches for p in pieces(b, 4000)):
+            text, before, both = _grams(batch.column("text").to_pylist(), words)
+            key, at = np.unique(before if words is None else both, return_inverse=True)
+            own = np.array(batch.column("target").to_pylist(), bool)[text]
+            columns = [key.view(np.int64), np.bincount(at[own], minlength=len(key)), np.bincount(at, minlength=len(key))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "target", "corpus"])
+
+    return run
+
+
+def _counted(rows: DataFrame, words: np.ndarray | None, label: str) -> DataFrame:
+    each = rows.select("text", "target").mapInArrow(_counts(words), "key long, target long, corpus long")
+    return saved(each.groupBy("key").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")), label)
+
+
+def _common(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, target count and corpus count of the fewer than :data:`COMMON` common rows, by key."""
+    found = counts.where(F.col("corpus") * COMMON > total).toPandas()
+    key = found["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(key)
+    return key[order], found["target"].to_numpy(np.int64)[order], found["corpus"].to_numpy(np.int64)[order]
+
+
+def _lookups(
+    words: np.ndarray, word_terms: np.ndarray, bigrams: np.ndarray, bigram_terms: np.ndarray
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per document with the sum of its common terms, and one per other bigram in it to look up.
+
+    The last of ``word_terms`` is that of all rare words.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (p for b in batches for p in pieces(b, 1000)):
+            text, before, both = _grams(batch.column("text").to_pylist(), words)
+            at, known = _places(before, words)
+            term = word_terms[np.where(known, at, len(words))]
+            at, known = _places(both, bigrams)
+            term[known] += bigram_terms[at[known]]
+            rows, rare = batch.num_rows, text[~known]
+            own = [np.bincount(text, term, rows), np.bincount(text, minlength=rows), np.ones(rows)]
+            # A document's own row needs no term; its key only spreads such rows.
+            for doc, key, numbers in (
+                (np.arange(rows), batch.column("spread"), own),
+                (rare, both[~known].view(np.int64), [np.zeros(len(rare))] * 3),
             ):
-                columns = [pa.array(key, pa.int64()), pa.array(n, pa.int64()), pa.array(total, pa.float64()), pa.array(length, pa.int64()), pa.array(copies, pa.int64())]
+                ids = [batch.column(c).take(pa.array(doc)) for c in ("doc_id", "text_key")]
+                numbers = [pa.array(n.astype(t)) for n, t in zip(numbers, (np.float64, np.int64, np.int64), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(i.take(pa.array(doc)) for i in ids), *columns], ["doc_id", "text_key", "key", "n", "known", "n_tokens", "copies"]
+                    [*ids, pa.array(key, pa.int64()), *numbers],
+                    ["doc_id", "text_key", "key", "known", "n_tokens", "copies"],
                 )
 
     return run
 
 
-def ngram_terms(docs: DataFrame) -> DataFrame:
-    """What each n-gram adds to a token's difference: (key, term, common), from ``text`` and ``target``."""
-    counted = docs.select("text", "target").mapInArrow(_counts, "size int, key long, target long, corpus long")
-    counts = saved(counted.groupBy("size", "key").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")), "ngrams")
-    whole = counts.where("size = 1").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"), F.count("*").alias("words")).first()
-    scale = (whole["target"] or 0) / (whole["corpus"] or 1)
-    more = lambda added: F.log(F.col("corpus") * scale + added) - F.log(F.col("target") + added)
-    # A context is followed by any word of the vocabulary, each with its added count.
-    # Starts are as many as ends, so a start's term as a context holds the end's as a word.
-    word = more(ADDED) - more(ADDED * whole["words"])
-    term = F.when(F.col("size") == 1, word).otherwise(more(ADDED)) / 2 if scale else F.lit(0.0)
-    return counts.select("key", term.alias("term"), (F.col("corpus") * COMMON > (whole["corpus"] or 0)).alias("common"))
-
-
 def cross_entropy_difference(
     docs: DataFrame, is_target: Column, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -122,15 +140,30 @@ def cross_entropy_difference(
     """
     text = docs[text_col].cast("string").alias("text")
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text, F.coalesce(is_target, F.lit(False)).alias("target"))
-    terms = ngram_terms(rows)
-    common = terms.where("common").select("key", "term").toPandas().sort_values("key")
+    counts = _counted(rows, None, "words")
+    whole = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "corpus")]).first()
+    scale = whole["target"] / max(1, whole["corpus"])
+
+    def more(target: np.ndarray, corpus: np.ndarray, added: float = ADDED) -> np.ndarray:
+        return (np.log(corpus * scale + added) - np.log(target + added)) / 2 if scale else np.zeros(len(corpus))
+
+    words, target, corpus = _common(counts, whole["corpus"])
+    target, corpus = np.append(target, whole["target"] - target.sum()), np.append(corpus, whole["corpus"] - corpus.sum())
+    # A word counts once by itself and once as what the next one follows, which may be any of the vocabulary.
+    # Texts start as often as they end, so the start's term by itself is the end's.
+    word_terms = more(target, corpus) - more(target, corpus, ADDED * len(corpus))
+
+    counts = _counted(rows, words, "bigrams")
+    bigrams, target, corpus = _common(counts, whole["corpus"])
+    shape = "doc_id long, text_key long, key long, known double, n_tokens long, copies long"
     keyed = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
-    shape = "doc_id long, text_key long, key long, n long, known double, n_tokens long, copies long"
-    asked = keyed.mapInArrow(_lookups(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64)), shape)
-    met = asked.join(terms.where("not common").select("key", "term"), "key", "left")
-    total = F.sum(F.col("known") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("total")
-    found = met.groupBy("doc_id", "text_key").agg(total, F.sum("n_tokens").alias("tokens"), F.sum("copies").alias("copies"))
+    asked = keyed.mapInArrow(_lookups(words, word_terms, bigrams, more(target, corpus)), shape)
+    term = (F.log(F.col("corpus") * scale + ADDED) - F.log(F.col("target") + ADDED)) / 2 if scale else F.lit(0.0)
+    others = counts.where(F.col("corpus") * COMMON <= whole["corpus"]).select("key", term.alias("term"))
+
+    total = F.sum(F.col("known") + F.coalesce("term", F.lit(0.0))).alias("total")
+    found = asked.join(others, "key", "left").groupBy("doc_id", "text_key").agg(total, F.sum("n_tokens").alias("n"), F.sum("copies").alias("copies"))
     # Repeated rows are summed together, which leaves their mean as it is.
-    score = F.coalesce(F.try_divide("total", "tokens"), F.lit(0.0)).alias("score")
-    each = found.select("doc_id", (F.col("tokens") / F.col("copies")).cast("long").alias("n_tokens"), score, F.col("copies").cast("int").alias("copies"))
+    score = F.coalesce(F.try_divide("total", "n"), F.lit(0.0)).alias("score")
+    each = found.select("doc_id", (F.col("n") / F.col("copies")).cast("long").alias("n_tokens"), score, F.col("copies").cast("int").alias("copies"))
     return each.select("doc_id", "n_tokens", "score", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 from collections import Counter
@@ -11,34 +12,36 @@ from ordermart.llm.language_model import ADDED, cross_entropy_difference
 DOCS = "doc_id long, text string, target boolean, score string"
 
 
-def brute_force(rows):
+def brute_force(rows, common=language_model.COMMON):
     """Mean loss differences by two models held in dictionaries."""
-    pairs = lambda text: list(zip(["<start>", *text.lower().split()], [*text.lower().split(), "<end>"], strict=True))
+    sequence = lambda text: ["<edge>", *text.lower().split(), "<edge>"]
+    seen = Counter(w for r in rows for w in sequence(r[1])[1:])
+    known = lambda w: w if seen[w] * common > seen.total() else "<rare>"
+    pairs = lambda text: [tuple(map(known, p)) for p in itertools.pairwise(sequence(text))]
     counts = {}
     for which, texts in (("target", [r[1] for r in rows if r[2]]), ("corpus", [r[1] for r in rows])):
         both = Counter(p for t in texts for p in pairs(t))
         counts[which] = both, Counter(a for t in texts for a, _ in pairs(t))
     total = {which: sum(context.values()) for which, (_, context) in counts.items()}
-    words = len(counts["corpus"][1])
+    words = len({"<rare>", *counts["corpus"][1]})
 
     def loss(which, pair):
         both, context = counts[which]
         times = total["target"] / total[which]
-        count = context["<start>" if pair[1] == "<end>" else pair[1]]
-        alone = (count * times + ADDED) / (total["target"] + ADDED * words)
+        alone = (context[pair[1]] * times + ADDED) / (total["target"] + ADDED * words)
         after = (both[pair] * times + ADDED) / (context[pair[0]] * times + ADDED * words)
         return -(math.log(alone) + math.log(after)) / 2
 
     return {i: sum(loss("target", p) - loss("corpus", p) for p in pairs(t)) / len(pairs(t)) for i, t, *_ in rows}
 
 
-@pytest.mark.parametrize("common", [2**16, 20, 0])
+@pytest.mark.parametrize("common", [2**18, 200, 20, 0])
 def test_scores_equal_those_of_two_models_in_memory(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON", common)
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["a", "B", "b", "cé", "d", f"w{i}"], k=1 + i % 30)), i % 3 == 0, None) for i in range(120)]
     got = {r.doc_id: r.score for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()}
-    assert got == pytest.approx(brute_force(rows))
+    assert got == pytest.approx(brute_force(rows, common))
 
 
 def test_held_out_texts_are_told_apart(spark):
