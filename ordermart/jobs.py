@@ -21,7 +21,9 @@ from ordermart.plans import analytics as A
 from ordermart.plans import approx as AP
 from ordermart.plans import baskets as B
 from ordermart.plans import checks as C
+from ordermart.plans import documents as DOC
 from ordermart.plans import geo as G
+from ordermart.plans import history as H
 from ordermart.plans import models as M
 from ordermart.plans import pipelines as P
 from ordermart.plans import reviews as R
@@ -32,6 +34,7 @@ from ordermart.plans import questions as Q
 from ordermart.plans.star import Star
 from ordermart.session import new_work_dir
 from ordermart.sources import schemas as S
+from ordermart.sources import store
 from ordermart.sources.tables import Sources, conform, read_sources, table_path
 from ordermart.streaming import feeds as SF
 
@@ -132,6 +135,37 @@ def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return star(spark, data_dir).f_order_item
 
 
+def fact_order_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-seller fact: one row per order and seller, written beside the star and read back."""
+    s = star(spark, data_dir)
+    base = new_work_dir(spark, "order_seller")
+    store.write_table(Fx.fact_order_seller(s.f_order, s.f_order_item, s.d_seller), base, "f_order_seller")
+    return store.read_table(spark, base, "f_order_seller")
+
+
+def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order as one nested JSON document with its customer, items, payments and reviews, read back."""
+    return DOC.export_order_documents(sources(spark, data_dir), f"{new_work_dir(spark, 'order_documents')}/orders")
+
+
+# ---------------------------------------------------------------- points in time
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfinished orders at the end of each day: waiting for approval, for the carrier or for delivery."""
+    return H.daily_order_backlog(sources(spark, data_dir))
+
+
+def buyer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per buyer and period of consecutive orders to one postal prefix."""
+    return H.buyer_address_history(sources(spark, data_dir))
+
+
+def seller_record_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order and seller, the seller's record as known at the moment of purchase."""
+    return H.seller_record_at_purchase(sources(spark, data_dir))
+
+
 # ---------------------------------------------------------------- questions, source layer
 
 

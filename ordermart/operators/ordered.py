@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions import exprs as X
 from ordermart.operators.keys import ranged_once
 
 _PID = "__ord_partition"
@@ -164,3 +165,22 @@ def longest_true_run(
         F.aggregate("__parts", F.lit(0).cast("long"), lambda a, x: a + x["trues"]).alias("trues"),
         folded["best"].alias("longest_run"),
     )
+
+
+def with_sums_before(df: DataFrame, key: str, time: str, sums: dict[str, str], tie: str | None = None) -> DataFrame:
+    """Add sums over the earlier rows of the same ``key``: ``sums`` maps new names to numeric columns.
+
+    ``time`` is a ``timestamp_ntz`` without NULLs.  Rows at the same time follow each other by ``tie``, or
+    do not count for one another if there is none.  Whole days are summed first
+    and the rows of a day among themselves, so the rows of a large key spread
+    over its days.
+    """
+    rows = df.withColumns({"_day": F.to_date(time), "_at": X.wall_micros(time)})
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(key, "_day").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    days = days.select(key, "_day", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in sums])
+    day = Window.partitionBy(key, "_day")
+    before = day.orderBy("_at", tie).rowsBetween(Window.unboundedPreceding, -1) if tie else day.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumns({name: F.coalesce(F.sum(c).over(before), F.lit(0)) for name, c in sums.items()})
+    both = within.join(days, [key, "_day"])
+    return both.withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums}).drop("_day", "_at", *[f"_{name}" for name in sums])

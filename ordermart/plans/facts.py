@@ -245,3 +245,33 @@ def fact_order_item(src: Sources, dims: Dimensions) -> DataFrame:
         F.lit(1).alias("qty"),
     )
     return conform(out, S.F_ORDER_ITEM)
+
+
+def fact_order_seller(f_order: DataFrame, f_order_item: DataFrame, d_seller: DataFrame) -> DataFrame:
+    """One row per order and seller of the item fact, with the order's delivery measures.
+
+    Measures per seller can be summed or averaged over it as they are, however
+    many lines a seller has in an order.
+    """
+    order = f_order.select("order_id", "delivery_days", "late_flag")
+    pairs = f_order_item.groupBy("order_id", "seller_key").agg(
+        F.min("customer_key").alias("customer_key"),
+        F.min("purchase_date_key").alias("purchase_date_key"),
+        F.min("order_status").alias("order_status"),
+        F.count(F.lit(1)).cast("int").alias("item_count"),
+        X.money_sum0("item_price", 12).alias("gmv_items"),
+        X.money_sum0("freight_value", 12).alias("freight_total"),
+    )
+    return pairs.join(order, "order_id").join(d_seller.select("seller_key", "seller_id"), "seller_key").select(
+        "order_id",
+        F.col("seller_key").cast("bigint").alias("seller_key"),
+        "seller_id",
+        F.col("customer_key").cast("bigint").alias("customer_key"),
+        "purchase_date_key",
+        "order_status",
+        "item_count",
+        "gmv_items",
+        "freight_total",
+        "delivery_days",
+        "late_flag",
+    )
