@@ -56,8 +56,10 @@ def _first_violation(checks: list[tuple[str, DataFrame]]) -> None:
             raise V.ConstraintViolation(name)
 
 
-def load_source_layer(spark: SparkSession, feed_dir: str, target: str) -> DataFrame:
-    """Load the nine feeds in ``feed_dir`` into the source layer at ``target``.
+def load_source_layer(spark: SparkSession, feeds: CSV.Feeds, target: str) -> DataFrame:
+    """Load the nine feeds into the source layer at ``target``.
+
+    ``feeds`` is a folder with one ``<table>.csv`` each, or a map from table to path.
 
     Each feed is type-checked, converted, reduced (reviews) or numbered
     (geolocation) and written as a pending version that readers cannot see.
@@ -66,11 +68,11 @@ def load_source_layer(spark: SparkSession, feed_dir: str, target: str) -> DataFr
     removed and the earlier tables stay current.  Otherwise all nine are
     published.  Returns (table_name, row_count) of the tables, by name.
     """
-    CSV.check_feeds_exist(spark, feed_dir, SOURCE_TABLES)
+    CSV.check_feeds_exist(spark, feeds, SOURCE_TABLES)
     pending: dict[str, str] = {}
     try:
         for name in SOURCE_TABLES:
-            df = CSV.read_feed(spark, feed_dir, S.SOURCE_SPECS[name])
+            df = CSV.read_feed(spark, feeds, S.SOURCE_SPECS[name])
             if name == "order_reviews":
                 df = Fx.dedup_reviews(df)
             elif name == "geolocation":

@@ -11,13 +11,12 @@ reader parse) keeps decimals from swallowing thousands separators and
 catches bad values in columns a later query would never read.
 
 ``multiLine`` parsing cannot split a file, so parallelism comes from a feed
-being many files; a spec may turn it off for feeds whose fields never hold
-line breaks.
+being many files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +56,27 @@ WRITE_OPTIONS = {
 }
 
 
+# Where feeds are: a folder with one <table>.csv each, or the path of each table's feed.
+Feeds = str | Mapping[str, str]
+
+
 class MissingFeeds(FileNotFoundError):
-    def __init__(self, missing: list[str]):
-        self.missing = missing
-        super().__init__("missing feeds: " + ", ".join(missing))
+    """Names every absent feed; ``missing`` has the tables."""
+
+    def __init__(self, missing: Mapping[str, str | None]):
+        self.missing = list(missing)
+        super().__init__("missing feeds: " + ", ".join(f"{name} ({path or 'no file given'})" for name, path in missing.items()))
 
 
-def feed_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.csv"
+def feed_path(feeds: Feeds, name: str) -> str | None:
+    """Path of the feed of table ``name``; None if a map of feeds lacks it."""
+    return f"{feeds.rstrip('/')}/{name}.csv" if isinstance(feeds, str) else feeds.get(name)
 
 
-def check_feeds_exist(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+def check_feeds_exist(spark: SparkSession, feeds: Feeds, names: Iterable[str]) -> None:
     """Raise :class:`MissingFeeds` naming every feed that is absent."""
-    missing = [n for n in names if not store.exists(spark, feed_path(folder, n))]
+    paths = {n: feed_path(feeds, n) for n in names}
+    missing = {n: p for n, p in paths.items() if p is None or not store.exists(spark, p)}
     if missing:
         raise MissingFeeds(missing)
 
@@ -106,10 +113,10 @@ def conversion_errors(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
     return domain_violations(raw, rules)
 
 
-def read_feed(spark: SparkSession, folder: str, spec: S.TableSpec, validate: bool = True) -> DataFrame:
-    """Read feed ``spec.name`` from ``folder``; fail naming every column holding an unfit value."""
-    check_feeds_exist(spark, folder, [spec.name])
-    raw = read_raw(spark, feed_path(folder, spec.name), spec)
+def read_feed(spark: SparkSession, feeds: Feeds, spec: S.TableSpec, validate: bool = True) -> DataFrame:
+    """Read feed ``spec.name`` from ``feeds``; fail naming every column holding an unfit value."""
+    check_feeds_exist(spark, feeds, [spec.name])
+    raw = read_raw(spark, feed_path(feeds, spec.name), spec)
     if validate:
         bad = [r["column_name"] for r in conversion_errors(raw, spec).collect()]
         if bad:

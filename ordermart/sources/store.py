@@ -99,6 +99,18 @@ def publish(spark: SparkSession, pending: str) -> str:
     return target
 
 
+def new_pending_folder(base: str, name: str) -> str:
+    """Path for a pending version of ``name`` that holds several tables; :func:`publish_folder` makes it current."""
+    return f"{base.rstrip('/')}/{name}/pending-{_new_version_name()}"
+
+
+def publish_folder(spark: SparkSession, pending: str) -> str:
+    """Mark a pending folder of tables as complete and publish it in one step."""
+    mark, fs = _fs(spark, f"{pending.rstrip('/')}/{SUCCESS}")
+    fs.create(mark).close()
+    return publish(spark, pending)
+
+
 def discard(spark: SparkSession, pending: str) -> None:
     """Remove a pending version this run wrote and did not publish."""
     if "/pending-" not in pending:
