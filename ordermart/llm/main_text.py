@@ -9,6 +9,7 @@ to an article (menus, adverts, forms and the like) are left out of the sequence.
 
 from __future__ import annotations
 
+import functools
 import html
 import math
 import re
@@ -105,6 +106,10 @@ def tokens(page: str) -> list[Token]:
             if not unread:
                 out.append(Token(feature, 0, "", block, inside, furniture))
             continue
+        if name == "body" or name in _BLOCKS and stack and stack[-1][0] == "head":
+            # The head's end tag may be left out.
+            stack.clear()
+            unread, furniture, inside = state()
         if name in _BLOCKS:
             # A paragraph ends where the next block begins.
             for i in range(len(stack) - 1, -1, -1):
@@ -169,12 +174,29 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     return " ".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 
 
+@functools.cache
+def _end_of(name: str) -> re.Pattern[str]:
+    return re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.IGNORECASE)
+
+
 def visible_text(page: str) -> str:
-    """All text that a reader of the page sees, one block a line."""
-    blocks: dict[int, list[str]] = {}
-    for t in tokens(page):
-        blocks.setdefault(t.block, []).append(t.text)
-    return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
+    """All text that a reader of the page sees, one block a line; an element without text to read ends at its first end tag."""
+    lines, line, at, endless = [], [], 0, set()
+    while tag := _TAG.search(page, at):
+        line.append(page[at : tag.start()])
+        at, name = tag.end(), (tag[2] or "").lower()
+        if name in _BLOCKS:
+            lines.append("".join(line))
+            line = []
+        elif name in _UNREAD and not tag[1] and name not in endless:
+            if end := _end_of(name).search(page, at):
+                at = end.end()
+            elif name in _RAW:
+                at = len(page)
+            else:
+                endless.add(name)
+    lines.append("".join([*line, page[at:]]))
+    return "\n".join(filter(None, (" ".join((html.unescape(x) if "&" in x else x).split()) for x in lines)))
 
 
 def _labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """All pages in these tests are made up."""
 
-from ordermart.llm.main_text import best_run, extract_main_text, main_text, tokens
+from ordermart.llm.main_text import best_run, extract_main_text, main_text, tokens, visible_text
 
 PAGES = "page_id long, url string, html string, text string"
 BODY = "<h1>A title</h1><p>First words of <b>the</b> text,&nbsp;with 3 &lt; 4.<br>More<p>Second\n part <a href='/x'>linked</a>.</p>"
@@ -36,3 +36,15 @@ def test_very_long_page_and_stray_signs():
     page = "<p>" + "word < " * 100_000 + "</p>"
     assert main_text(page, {}) == ("word < " * 100_000).strip()
     assert [t.words for t in tokens("a <!-- b --> c") if t.words] == [1, 1]
+
+
+def test_a_head_may_lack_its_end_tag():
+    page = "<html><head><title>T</title><meta charset=utf-8>{}<p>one two three four</p><p>five &amp; six</p></html>"
+    for start in ("", "<body>", "</head><body>"):
+        assert main_text(page.format(start), {}) == "one two three four five & six"
+
+
+def test_visible_text_is_that_of_all_blocks():
+    page = "<head><title>T</title></head><nav>menu</nav><p>a <b>b</b>\n c<br>d&lt;<script>if (a < b) '</p>'</script>e <button>press"
+    assert visible_text(page) == "menu\na b c\nd<e press"
+    assert visible_text("<svg>" * 20_000 + "x" + "<script>never ends") == "x"
