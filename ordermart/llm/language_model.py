@@ -2,18 +2,18 @@
 
 One model is trained on the texts that others should resemble, the other on the
 whole corpus.  Both predict every word, and the end of the text, over one
-vocabulary: the words that make up a noticeable share of the corpus, and one token
-for all others.  The corpus counts are scaled to the size of the target texts, so
-that the same share of the words means the same probability in both.  A document's
-score is the mean difference of the two losses per token: the lower, the closer
-to the target texts.
+vocabulary: all words of the corpus, each with its own count.  The corpus counts
+are scaled to the size of the target texts, so that the same share of the words
+means the same probability in both.  A document's score is the mean difference of
+the two losses per token: the lower, the closer to the target texts.
 
 A model's loss is the mean of two: of the word by itself, and of the word after
 the one before.  With a fixed count added to everything, a token's difference is
-then a sum of one term for each word and bigram.  Their share bounds how many
-words and common bigrams there are, so every task has those at hand.  The table
-of all other bigrams grows with the corpus and stays distributed; a join looks
-them up.
+then a sum of one term for each word and bigram.  The terms come from one table,
+which grows with the corpus and stays distributed.  Every task has those of
+common words and bigrams at hand, as their share bounds how many there are; a
+join looks up all others.  The table leaves out bigrams that occur once: one that
+a document does not find there is its own, and its term follows from that.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ ADDED = 0.5
 # A word or bigram is common if it is more than one in this many; so fewer than this many are.
 COMMON = 2**18
 
-_RARE, _EDGE = np.uint64(0), np.uint64(1)
+_EDGE = np.uint64(2)
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -48,74 +48,68 @@ def tokens(text: str | None) -> np.ndarray:
     return np.concatenate([[_EDGE], words, [_EDGE]]).astype(np.uint64)
 
 
-def _places(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where in the sorted ``table`` each key is, and whether it is there at all."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words and bigrams, and for each the place of its text; words come first, and are as many.
 
-
-def _grams(texts: list[str | None], words: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of each text: the text's place, the word before it, and both as a bigram over ``words``."""
+    Keys of words are even and those of bigrams odd.  The mark at a text's start counts as a word, that at its end does not.
+    """
     found = [tokens(t) for t in texts]
     text = np.repeat(np.arange(len(found)), [len(f) for f in found])
     token = np.concatenate([np.empty(0, np.uint64), *found])
-    if words is not None:
-        token = np.where(_places(token, words)[1], token, _RARE)
     same = text[:-1] == text[1:]
     before, after = token[:-1][same], token[1:][same]
-    return text[:-1][same], before, (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + after
+    both = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + after
+    return np.concatenate([before & ~np.uint64(1), both | np.uint64(1)]).view(np.int64), np.tile(text[:-1][same], 2)
 
 
-def _counts(words: np.ndarray | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of words, or of bigrams once the vocabulary ``words`` is known."""
+def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (p for b in batches for p in pieces(b, 4000)):
+        grams, text = _grams(batch.column("text").to_pylist())
+        key, at = np.unique(grams, return_inverse=True)
+        own = np.array(batch.column("target").to_pylist(), bool)[text]
+        columns = [key, np.bincount(at[own], minlength=len(key)), np.bincount(at, minlength=len(key))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "target", "corpus"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in pieces(b, 4000)):
-            text, before, both = _grams(batch.column("text").to_pylist(), words)
-            key, at = np.unique(before if words is None else both, return_inverse=True)
-            own = np.array(batch.column("target").to_pylist(), bool)[text]
-            columns = [key.view(np.int64), np.bincount(at[own], minlength=len(key)), np.bincount(at, minlength=len(key))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "target", "corpus"])
-
-    return run
 
+def _terms(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """What each word and repeated bigram adds to a token's difference, and whether it is common.
 
-def _counted(rows: DataFrame, words: np.ndarray | None, label: str) -> DataFrame:
-    each = rows.select("text", "target").mapInArrow(_counts(words), "key long, target long, corpus long")
-    return saved(each.groupBy("key").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")), label)
-
-
-def _common(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, target count and corpus count of the fewer than :data:`COMMON` common rows, by key."""
-    found = counts.where(F.col("corpus") * COMMON > total).toPandas()
-    key = found["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(key)
-    return key[order], found["target"].to_numpy(np.int64)[order], found["corpus"].to_numpy(np.int64)[order]
+    Also what a bigram adds that occurs once, in another text or in a target text.
+    """
+    each = rows.select("text", "target").mapInArrow(_counts, "key long, target long, corpus long")
+    counts = each.groupBy("key").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
+    counts = saved(counts.where("key % 2 = 0 or corpus > 1"), "grams")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "corpus")]
+    whole = counts.where("key % 2 = 0").agg(*sums, F.count("*").alias("words")).first()
+    scale = whole["target"] / max(1, whole["corpus"])
+    more = lambda added: (F.log(F.col("corpus") * scale + added) - F.log(F.col("target") + added)) / 2
+    # A word counts once by itself and once as what the next one follows, which may be any of the vocabulary.
+    # Texts start as often as they end, so the start's term by itself is the end's.
+    term = more(ADDED) - F.when(F.col("key") % 2 == 0, more(ADDED * whole["words"])).otherwise(0.0) if scale else F.lit(0.0)
+    once = (np.log(scale + ADDED) - np.log(np.array([0, 1]) + ADDED)) / 2 if scale else np.zeros(2)
+    return counts.select("key", term.alias("term"), (F.col("corpus") * COMMON > whole["corpus"]).alias("common")), once
 
 
 def _lookups(
-    words: np.ndarray, word_terms: np.ndarray, bigrams: np.ndarray, bigram_terms: np.ndarray
+    common: np.ndarray, terms: np.ndarray, once: np.ndarray
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per document with the sum of its common terms, and one per other bigram in it to look up.
+    """One row per document with the sum of its terms in the sorted ``common``, and one per other word or bigram in it to look up.
 
-    The last of ``word_terms`` is that of all rare words.
+    The latter hold the term that counts if none is found.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b, 1000)):
-            text, before, both = _grams(batch.column("text").to_pylist(), words)
-            at, known = _places(before, words)
-            term = word_terms[np.where(known, at, len(words))]
-            at, known = _places(both, bigrams)
-            term[known] += bigram_terms[at[known]]
+            grams, text = _grams(batch.column("text").to_pylist())
+            at = np.minimum(np.searchsorted(common, grams), max(0, len(common) - 1))
+            known = common[at] == grams if len(common) else np.zeros(len(grams), bool)
             rows, rare = batch.num_rows, text[~known]
-            own = [np.bincount(text, term, rows), np.bincount(text, minlength=rows), np.ones(rows)]
+            own = [np.bincount(text[known], terms[at[known]], rows), np.bincount(text, minlength=rows) // 2, np.ones(rows)]
+            alone = once[np.array(batch.column("target").to_pylist(), np.int64)[rare]]
             # A document's own row needs no term; its key only spreads such rows.
             for doc, key, numbers in (
                 (np.arange(rows), batch.column("spread"), own),
-                (rare, both[~known].view(np.int64), [np.zeros(len(rare))] * 3),
+                (rare, grams[~known], [alone, np.zeros(len(rare)), np.zeros(len(rare))]),
             ):
                 ids = [batch.column(c).take(pa.array(doc)) for c in ("doc_id", "text_key")]
                 numbers = [pa.array(n.astype(t)) for n, t in zip(numbers, (np.float64, np.int64, np.int64), strict=True)]
@@ -140,28 +134,14 @@ def cross_entropy_difference(
     """
     text = docs[text_col].cast("string").alias("text")
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text, F.coalesce(is_target, F.lit(False)).alias("target"))
-    counts = _counted(rows, None, "words")
-    whole = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "corpus")]).first()
-    scale = whole["target"] / max(1, whole["corpus"])
-
-    def more(target: np.ndarray, corpus: np.ndarray, added: float = ADDED) -> np.ndarray:
-        return (np.log(corpus * scale + added) - np.log(target + added)) / 2 if scale else np.zeros(len(corpus))
-
-    words, target, corpus = _common(counts, whole["corpus"])
-    target, corpus = np.append(target, whole["target"] - target.sum()), np.append(corpus, whole["corpus"] - corpus.sum())
-    # A word counts once by itself and once as what the next one follows, which may be any of the vocabulary.
-    # Texts start as often as they end, so the start's term by itself is the end's.
-    word_terms = more(target, corpus) - more(target, corpus, ADDED * len(corpus))
-
-    counts = _counted(rows, words, "bigrams")
-    bigrams, target, corpus = _common(counts, whole["corpus"])
+    terms, once = _terms(rows)
+    common = terms.where("common").select("key", "term").toPandas().sort_values("key")
     shape = "doc_id long, text_key long, key long, known double, n_tokens long, copies long"
-    keyed = rows.select("doc_id", "text", F.xxhash64("text").alias("text_key")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
-    asked = keyed.mapInArrow(_lookups(words, word_terms, bigrams, more(target, corpus)), shape)
-    term = (F.log(F.col("corpus") * scale + ADDED) - F.log(F.col("target") + ADDED)) / 2 if scale else F.lit(0.0)
-    others = counts.where(F.col("corpus") * COMMON <= whole["corpus"]).select("key", term.alias("term"))
+    keyed = rows.select("doc_id", "text", "target", F.xxhash64("text").alias("text_key")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
+    asked = keyed.mapInArrow(_lookups(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64), once), shape)
+    others = terms.where("not common").select("key", "term")
 
-    total = F.sum(F.col("known") + F.coalesce("term", F.lit(0.0))).alias("total")
+    total = F.sum(F.coalesce("term", "known")).alias("total")
     found = asked.join(others, "key", "left").groupBy("doc_id", "text_key").agg(total, F.sum("n_tokens").alias("n"), F.sum("copies").alias("copies"))
     # Repeated rows are summed together, which leaves their mean as it is.
     score = F.coalesce(F.try_divide("total", "n"), F.lit(0.0)).alias("score")

@@ -12,18 +12,16 @@ from ordermart.llm.language_model import ADDED, cross_entropy_difference
 DOCS = "doc_id long, text string, target boolean, score string"
 
 
-def brute_force(rows, common=language_model.COMMON):
+def brute_force(rows):
     """Mean loss differences by two models held in dictionaries."""
     sequence = lambda text: ["<edge>", *text.lower().split(), "<edge>"]
-    seen = Counter(w for r in rows for w in sequence(r[1])[1:])
-    known = lambda w: w if seen[w] * common > seen.total() else "<rare>"
-    pairs = lambda text: [tuple(map(known, p)) for p in itertools.pairwise(sequence(text))]
+    pairs = lambda text: list(itertools.pairwise(sequence(text)))
     counts = {}
     for which, texts in (("target", [r[1] for r in rows if r[2]]), ("corpus", [r[1] for r in rows])):
         both = Counter(p for t in texts for p in pairs(t))
         counts[which] = both, Counter(a for t in texts for a, _ in pairs(t))
     total = {which: sum(context.values()) for which, (_, context) in counts.items()}
-    words = len({"<rare>", *counts["corpus"][1]})
+    words = len(counts["corpus"][1])
 
     def loss(which, pair):
         both, context = counts[which]
@@ -41,7 +39,7 @@ def test_scores_equal_those_of_two_models_in_memory(spark, monkeypatch, common):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["a", "B", "b", "cé", "d", f"w{i}"], k=1 + i % 30)), i % 3 == 0, None) for i in range(120)]
     got = {r.doc_id: r.score for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()}
-    assert got == pytest.approx(brute_force(rows, common))
+    assert got == pytest.approx(brute_force(rows))
 
 
 def test_held_out_texts_are_told_apart(spark):
@@ -53,6 +51,13 @@ def test_held_out_texts_are_told_apart(spark):
     assert max(s for s, like in held_out if like) < min(s for s, like in held_out if not like)
 
 
+def test_rare_words_keep_their_own_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 10)
+    rows = [(i, "the the the the " + ("wanted" if i % 2 else "other"), i % 2 == 1, None) for i in range(20)]
+    scores = {r.doc_id: r.score for r in cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()}
+    assert scores[1] < scores[0]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "x"), (1, None, None, "x"), (None, "", True, "x"), (2, "é " * 100_000, False, "x")]
     got = cross_entropy_difference(spark.createDataFrame(rows, DOCS), F.col("target")).collect()
