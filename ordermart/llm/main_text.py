@@ -4,7 +4,9 @@ A page is a sequence of words and tags.  Words score positive and tags negative,
 each by where it stands, and one linear scan finds the contiguous run with the
 largest sum: the place where words are dense.  The weights come from labelled
 pages, those that mark up their article themselves.  Elements that never belong
-to an article (menus, adverts, forms and the like) are left out of the sequence.
+to an article (menus, asides and the like) are left out of the sequence.  So are
+forms and elements with names like those of adverts or comments, unless the
+article is in them: names such as ``has-sidebar`` are also given to whole pages.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ _UNREAD = frozenset("title script style noscript template svg head iframe object
 # Elements whose content ends only with their own end tag.
 _RAW = frozenset("script style textarea title noscript iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav aside footer form header menu dialog".split())
-# Words in class, id or role that name page furniture.
+_FURNITURE = frozenset("nav aside footer header menu dialog".split())
+# Words in class, id or role that may name page furniture.
 _CUES = frozenset(
     """ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist
     complementary consent contentinfo cookie cookies dialog disclaimer discussion disqus footer gdpr login menu modal
@@ -48,6 +50,9 @@ _BLOCKS = frozenset(
 _KNOWN = _BLOCKS | _VOID | frozenset("a abbr b big cite code em font i kbd mark q s small span strike strong sub sup time tt u".split())
 
 LEAST, MOST = 0.1, 4.0
+# An element that may be furniture holds the article if it has so many times the words around it: one that shares
+# a word with the names of furniture, and one with such a name.
+ALIKE, NAMED = 2, 16
 
 
 @dataclass
@@ -69,24 +74,34 @@ def tokens(page: str) -> list[Token]:
     is None on pages without any.
     """
     out: list[Token] = []
-    stack: list[tuple[str, bool, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, int | None, int]] = []
+    # Elements that may be furniture: the one around each, its own words, and how many it needs.  The first is the page.
+    around, own_words, needed = [0], [0.0], [1]
+    places: list[tuple[int | None, int]] = []
     block = at = 0
-    marks: set[str] = set()
     end = len(page)
 
-    def state() -> tuple[bool, bool, bool]:
-        return stack[-1][1:] if stack else (False, False, False)
+    def state() -> tuple[bool, bool, int | None, int]:
+        """Whether text here is unread or furniture, and the innermost doubtful element around the article's markup and around here."""
+        return stack[-1][1:] if stack else (False, False, None, 0)
+
+    def add(feature: str, words: int, raw: str) -> None:
+        out.append(Token(feature, words, raw, block, None, furniture))
+        places.append((inside, doubtful))
 
     def text(raw: str) -> None:
-        unread, furniture, inside = state()
         if unread or not raw:
             return
         raw = html.unescape(raw) if "&" in raw else raw
         link = any(s[0] == "a" for s in stack[-3:])
         near = next((s[0] for s in reversed(stack) if s[0] in _BLOCKS), "")
-        out.append(Token(f"word {near}{' a' if link else ''}", len(raw.split()), raw, block, inside, furniture))
+        words = len(raw.split())
+        add(f"word {near}{' a' if link else ''}", words, raw)
+        if not link and not furniture:
+            own_words[doubtful] += words if inside is None else words * MOST
 
     while at < end:
+        unread, furniture, inside, doubtful = state()
         tag = _TAG.search(page, at)
         text(page[at : tag.start() if tag else end])
         if not tag:
@@ -95,7 +110,6 @@ def tokens(page: str) -> list[Token]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        unread, furniture, inside = state()
         if name in _BLOCKS:
             block += 1
         feature = f"tag {name if name in _KNOWN else 'other'}"
@@ -104,12 +118,12 @@ def tokens(page: str) -> list[Token]:
                 while stack.pop()[0] != name:
                     pass
             if not unread:
-                out.append(Token(feature, 0, "", block, inside, furniture))
+                add(feature, 0, "")
             continue
         if name == "body" or name in _BLOCKS and stack and stack[-1][0] == "head":
             # The head's end tag may be left out.
             stack.clear()
-            unread, furniture, inside = state()
+            unread, furniture, inside, doubtful = state()
         if name in _BLOCKS:
             # A paragraph ends where the next block begins.
             for i in range(len(stack) - 1, -1, -1):
@@ -117,30 +131,53 @@ def tokens(page: str) -> list[Token]:
                     del stack[i:]
                 if i >= len(stack) or stack[i][0] in _BLOCKS:
                     break
-            unread, furniture, inside = state()
-        named = {w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in tag[3] else set()
-        article = name == "article" or "articlebody" in named
-        own = article or name == "main" or "main" in named
-        plain = name == "header" and inside or name in ("html", "body")
-        furniture = furniture or not plain and (name in _FURNITURE or bool(named & _CUES))
-        if own and not furniture:
-            marks.add("article" if article else "main")
-            inside = True
+            unread, furniture, inside, doubtful = state()
+        names = [re.findall("[a-z]+", n) for m in _NAMES.finditer(tag[3]) for n in (m[1] or m[2] or m[3] or "").lower().split()] if "=" in tag[3] else []
+        own = name in ("article", "main") or any(_CUES.isdisjoint(n) and ("main" in n or "articlebody" in n) for n in names)
+        plain = name == "header" and inside is not None or name in ("html", "body")
+        furniture = furniture or not plain and name in _FURNITURE
+        cues = [_CUES.issuperset(n) for n in names if not _CUES.isdisjoint(n)]
+        if not furniture and not plain and (cues or name == "form") and name not in _VOID:
+            around.append(doubtful)
+            own_words.append(0.0)
+            needed.append(NAMED if any(cues) else ALIKE)
+            doubtful = len(around) - 1
+        if own and not furniture and inside is None:
+            inside = doubtful
         if not unread:
-            out.append(Token(feature, 0, "", block, inside, furniture))
+            add(feature, 0, "")
         if name in _VOID:
             continue
         if name in _RAW:
             close = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
             if name != "title" or not close:
                 at = close.start() if close else end
-        stack.append((name, unread or name in _UNREAD, furniture, inside))
-    if not marks:
-        for t in out:
-            t.inside = None
+        stack.append((name, unread or name in _UNREAD, furniture, inside, doubtful))
+    holding = _holding(around, own_words, needed)
+    marked = any(i in holding for i, _ in places)
+    for t, (i, d) in zip(out, places, strict=True):
+        t.inside = i in holding if marked else None
+        t.furniture = t.furniture or d not in holding
     return out
 
 
+def _holding(around: list[int], words: list[float], needed: list[int]) -> set[int]:
+    """The page and those of its doubtful elements that hold the article, each within the one before.
+
+    Elements come after those ``around`` them.
+    """
+    most, inner = [0.0] * len(around), [0] * len(around)
+    for i in range(len(around) - 1, 0, -1):
+        share = max(words[i], most[i]) / needed[i]
+        if share > most[around[i]]:
+            most[around[i]], inner[around[i]] = share, i
+    found, at = {0}, 0
+    while most[at] > words[at]:
+        at = inner[at]
+        found.add(at)
+    return found
+
+
 def best_run(scores: list[float]) -> tuple[int, int]:
     """Start and end of the contiguous run with the largest sum; the longest of equals, empty if none is positive."""
     best, found, total, start = 0.0, (0, 0), 0.0, 0

@@ -32,6 +32,24 @@ def test_articles_with_and_without_markup(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_elements_around_the_article_may_be_named_like_furniture():
+    inner = BODY + '<div class="ad">Buy this now</div><form>Name <input></form><p>The end.</p>'
+    comments = '<section id="comments">%s</section>' % ("<article class=comment><p>A reader says a lot about this.</p></article>" * 5)
+    for around in (
+        '<div class="content no-sidebar">%s</div>',
+        '<div class="site has-sidebar"><div class="text">%s</div></div>',
+        '<article class="post has-comments">%s</article>',
+        '<article><div class="entry has-sidebar">%s</div></article>',
+        '<form action="/"><main>%s</main></form>',
+        '<form id=page><div class="site has-sidebar"><div class="content no-sidebar"><article class="post has-comments">%s</article></div></div></form>',
+        '<div class="widget">%s</div>',
+    ):
+        assert main_text(AROUND % (around % inner), {}) == TEXT + " The end.", around
+        if "widget" not in around:
+            assert main_text(AROUND % (around % (inner + comments)), {}) == TEXT + " The end.", around
+    assert main_text("<div class=ad>" * 20_000 + "x", {}) in ("", "x")
+
+
 def test_very_long_page_and_stray_signs():
     page = "<p>" + "word < " * 100_000 + "</p>"
     assert main_text(page, {}) == ("word < " * 100_000).strip()
