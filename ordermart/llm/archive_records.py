@@ -1,7 +1,7 @@
 """Derived web archive records: metadata and plain text for archived responses.
 
 Every response record gives two records that refer to it by its identifier: a
-``metadata`` record with what its headers and page say, and a ``conversion``
+``metadata`` record with all its headers and what its page says, and a ``conversion``
 record with the page as plain text.  Identifiers are computed from the source's,
 so a repeated run or a retried task writes the same records.
 """
@@ -26,8 +26,7 @@ from ordermart.llm.main_text import visible_text
 _LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.IGNORECASE | re.DOTALL)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
-# Source headers that the metadata record repeats.
-_KEPT = ("content-type", "content-language", "last-modified", "etag", "server")
+_BREAK = re.compile(r"\s*[\r\n]\s*")
 
 SHAPE = (
     "record_id string, warc_type string, refers_to string, target_uri string, warc_date string, content_type string, "
@@ -43,19 +42,25 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name, and the body with its transfer and content coding undone."""
+def last(headers: list[tuple[str, str]], name: str) -> str:
+    """The value of the last header called ``name``; empty if there is none."""
+    return next((v for k, v in reversed(headers) if k == name), "")
+
+
+def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, all headers in order with lower-case names, and the body with its transfer and content coding undone."""
     head, _, body = block.partition(b"\r\n\r\n")
-    status, *lines = head.decode("latin-1").split("\r\n")
-    headers = {k.strip().lower(): v.strip() for k, colon, v in (line.partition(":") for line in lines) if colon}
-    if "chunked" in headers.get("transfer-encoding", "").lower():
+    # A line that starts with white space goes on with the header before it.
+    status, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("latin-1")).split("\r\n")
+    headers = [(k.strip().lower(), v.strip()) for k, colon, v in (line.partition(":") for line in lines) if colon]
+    if "chunked" in last(headers, "transfer-encoding").lower():
         parts, rest = [], body
         while match := re.match(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n", rest):
             n = int(match[1], 16)
             parts.append(rest[match.end() : match.end() + n])
             rest = rest[match.end() + n :] if n else b""
         body = b"".join(parts) if parts else body
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
+    if last(headers, "content-encoding").lower() in ("gzip", "x-gzip"):
         try:
             body = gzip.decompress(body)
         except (OSError, EOFError, zlib.error):
@@ -63,9 +68,9 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
-def decoded(headers: dict[str, str], body: bytes) -> str:
+def decoded(headers: list[tuple[str, str]], body: bytes) -> str:
     """The body as text, in the charset that its header or first lines name, else UTF-8."""
-    named = _CHARSET.search(headers.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
+    named = _CHARSET.search(last(headers, "content-type")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         return body.decode(named[1] if named else "utf-8", "replace")
     except LookupError:
@@ -106,7 +111,7 @@ def derived(source: dict) -> list[dict]:
     page = decoded(headers, body)
     title = _TITLE.search(page)
     fields = [("http-status", status), ("source-block-digest", source["block_digest"] or digest(block)), ("source-payload-digest", digest(body))]
-    fields += [(f"http-{k}", headers[k]) for k in _KEPT if k in headers]
+    fields += [(f"http-{k}", v) for k, v in headers]
     fields += [("title", " ".join(title[1].split()))] if title else []
     links = dict.fromkeys(a or b or c for a, b, c in _LINK.findall(page))
     for link in links:
@@ -114,7 +119,7 @@ def derived(source: dict) -> list[dict]:
             fields.append(("outlink", urljoin(source["target_uri"] or "", link)))
         except ValueError:
             fields.append(("outlink", link))
-    about = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in fields).encode("utf-8", "replace")
+    about = "".join(f"{k}: {_BREAK.sub(' ', v.strip())}\r\n" for k, v in fields).encode("utf-8", "replace")
     text = visible_text(page).encode("utf-8", "replace")
     return [_record("metadata", source, about, "application/warc-fields"), _record("conversion", source, text, "text/plain; charset=utf-8")]
 

@@ -23,6 +23,20 @@ def test_two_linked_records(spark):
     assert f"Content-Length: {len(text.block)}".encode() in head
 
 
+def test_all_headers_are_kept_in_order(spark):
+    head = b"HTTP/1.1 302 Found\r\nLocation: /new\r\nSet-Cookie: a=1\r\nLink: </x>;\r\n  rel=next\r\nSet-Cookie: b=2\r\nContent-Length: 0\r\n\r\n"
+    rows = [("<urn:a>", "http://example.com/p", None, None, head, None)]
+    about = next(bytes(r.block).decode() for r in derive_records(spark.createDataFrame(rows, SHAPE)).collect() if r.warc_type == "metadata")
+    assert [line for line in about.split("\r\n") if line.startswith("http-")] == [
+        "http-status: HTTP/1.1 302 Found",
+        "http-location: /new",
+        "http-set-cookie: a=1",
+        "http-link: </x>; rel=next",
+        "http-set-cookie: b=2",
+        "http-content-length: 0",
+    ]
+
+
 def test_codings_are_undone():
     packed = gzip.compress(b"hello")
     parts = b"%x\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (5, packed[:5], len(packed) - 5, packed[5:])
