@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import language_model, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
+from ordermart.llm import clustering, language_model, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
 from ordermart.sources.tables import table_path
 
 
@@ -69,3 +69,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector with its cluster among 40, after five rounds."""
+    found, centroids = clustering.cluster(read(spark, data_dir, "embeddings"), k=40, rounds=5)
+    clustered = clustering.with_inertia(found, centroids)
+    return clustered.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
