@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import clustering, language_model, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
+from ordermart.llm import alignment, clustering, language_model, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
 from ordermart.sources.tables import table_path
 
 
@@ -54,7 +54,8 @@ def document_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of 2048."""
-    return packing.pack(read(spark, data_dir, "documents"), vocabulary())
+    added = packing.added_tokens(vocabulary("byte_bpe_50k.json"))
+    return packing.pack(read(spark, data_dir, "documents"), vocabulary(), added=added)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,10 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     found, centroids = clustering.cluster(read(spark, data_dir, "embeddings"), k=40, rounds=5)
     clustered = clustering.with_inertia(found, centroids)
     return clustered.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    docs = read(spark, data_dir, "documents")
+    found = alignment.align_tokenizers(docs, vocabulary(), vocabulary("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")

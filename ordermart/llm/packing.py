@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import re
 import zlib
 from bisect import bisect_left, insort
@@ -34,19 +35,34 @@ CACHED = 400_000
 # The pre-tokenizer pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode white space, as the pattern's \s has it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Stretches that PATTERN never joins across: a word with the space before it, or white space.
-_STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+
+
+def read_ranks(vocabulary: str) -> dict[bytes, int]:
+    """The id of every byte sequence in the text of a rank file."""
+    lines = vocabulary.encode().split(b"\n")
+    return {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x.strip())}
+
+
+def added_tokens(path: str) -> dict[str, int]:
+    """The tokens that a tokenizer file adds to its vocabulary, with their ids."""
+    return {t["content"]: t["id"] for t in json.loads(Path(path).read_text(encoding="utf-8"))["added_tokens"]}
 
 
 class _Ids(dict):
-    """Token ids, as little-endian unsigned 32-bit bytes, by stretch of text."""
+    """Token ids, as little-endian unsigned 32-bit bytes, by stretch of text.
+
+    ``added`` has the tokens that are looked for before a text is cut into stretches.
+    """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, added: tuple[tuple[str, int], ...] = ()):
         super().__init__()
-        lines = vocabulary.encode().split(b"\n")
-        ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x.strip())}
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in added}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(longest_first)})") if added else None
 
     def __missing__(self, stretch: str) -> bytes:
         ids = np.array(self.encoding.encode_ordinary(stretch), "<u4").tobytes()
@@ -58,13 +74,17 @@ class _Ids(dict):
 
 
 @functools.cache
-def _ids(vocabulary: str) -> _Ids:
-    return _Ids(vocabulary)
+def _ids(vocabulary: str, added: tuple[tuple[str, int], ...]) -> _Ids:
+    return _Ids(vocabulary, added)
 
 
 def token_bytes(text: str, ids: _Ids) -> bytes:
     """The ids of ``text``, four bytes each."""
-    return b"".join(map(ids.__getitem__, _STRETCH.findall(text)))
+    parts = ids.marks.split(text) if ids.marks else [text]
+    found = [b"".join(map(ids.__getitem__, _STRETCH.findall(p))) for p in parts[::2]]
+    for at, token in enumerate(parts[1::2]):
+        found[at] += ids.added[token]
+    return b"".join(found)
 
 
 def cut(n: int, length: int) -> list[tuple[int, int]]:
@@ -73,11 +93,11 @@ def cut(n: int, length: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(at, length) for at in range(first, n, length)]
 
 
-def _tokenized(vocabulary: str, length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenized(vocabulary: str, added: tuple[tuple[str, int], ...], length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _ids(vocabulary)
+        ids = _ids(vocabulary, added)
         for batch in (p for b in batches for p in pieces(b, 1000)):
             rows, out = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
@@ -142,11 +162,19 @@ def best_fit(counts: dict[int, int], length: int) -> list[tuple[int, int, int, i
 
 
 def pack(
-    docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH
+    docs: DataFrame,
+    vocabulary: str,
+    *,
+    added: dict[str, int] | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = LENGTH,
 ) -> DataFrame:
     """Place every document's tokens in sequences of at most ``length``, using as few as best fit finds.
 
-    ``vocabulary`` is the path of a byte-level rank file.  A document is its ids
+    ``vocabulary`` is the path of a byte-level rank file.  Where a text has one of
+    the ``added`` tokens, it becomes that token's id; without them such a text is
+    read like any other.  A document is its ids
     and a closing 0; a longer one is cut into pieces of ``length``, of which the
     first may be short.  Returns per piece ``doc_id``, ``piece``, ``start``
     (tokens of the document before it), ``length``, ``ids_crc32``,
@@ -156,7 +184,7 @@ def pack(
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     shape = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    cuts = saved(rows.mapInArrow(_tokenized(Path(vocabulary).read_text(), length), shape), "pieces")
+    cuts = saved(rows.mapInArrow(_tokenized(Path(vocabulary).read_text(), tuple((added or {}).items()), length), shape), "pieces")
     ranked = running_total(cuts, "length", F.lit(1), ["doc_id", "piece", "ids_crc32"], "rank")
     counts = {r["length"]: r["count"] for r in cuts.groupBy("length").count().collect()}
     shape = "size long, first_rank long, n long, first_sequence long, offset long"

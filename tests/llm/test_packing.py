@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from ordermart.llm.packing import best_fit, cut, pack
+from ordermart.llm.packing import added_tokens, best_fit, cut, pack
 
 DOCS = "doc_id long, text string, rank string"
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -46,11 +46,11 @@ def test_runs_need_as_many_sequences_as_single_documents():
 
 
 def test_pieces_hold_the_ids(spark):
-    texts = [None, "", "A b.\n\n  C\t d  e's 12,3 ", "wörter  und\r\nmehr \x1c x", "<|endoftext|> z", " ".join(f"n{i}" for i in range(5_000)), "same", "same"]
+    texts = [None, "", "A b.\n\n  C\t d  e's 12,3 ", "wörter  und\r\nmehr \x1c x", "<|endoftext|> z", "a <|endoftext|><|endoftext|>b", " ".join(f"n{i}" for i in range(5_000)), "same", "same"]
     rows = [(i // 2 or None, t, "x") for i, t in enumerate(texts)]
-    got = pack(spark.createDataFrame(rows, DOCS), f"{FOLDER}/byte_bpe_50k.tiktoken").collect()
+    added = added_tokens(f"{FOLDER}/byte_bpe_50k.json")
+    got = pack(spark.createDataFrame(rows, DOCS), f"{FOLDER}/byte_bpe_50k.tiktoken", added=added).collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     want = Counter()
     for doc_id, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
