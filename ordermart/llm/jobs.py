@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import alignment, clustering, language_model, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
+from ordermart.llm import alignment, clustering, language_model, license_scan, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
 from ordermart.sources.tables import table_path
 
 
@@ -84,3 +84,19 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     found = alignment.align_tokenizers(docs, vocabulary(), vocabulary("piece_bpe_32k.model"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and licences in every document; the score is that of the surest."""
+    found = license_scan.find_licences(read(spark, data_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "licences.label")).alias("labels"),
+        F.coalesce(F.array_max("licences.sureness"), F.lit(0.0)).alias("score"),
+    )
