@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -40,45 +41,84 @@ _OTHER_WHITE = SPACE.replace(" ", r"\x1c-\x1f")
 _WHITE = " " + _OTHER_WHITE
 _STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+(?:[{_OTHER_WHITE}][{_WHITE}]*[^{_WHITE}]*)*|[{_WHITE}]+")
 
-Stretch = tuple[bytes, bytes, bytes, bytes]
 
+class _Side:
+    """One vocabulary's ids for the stretches of text met so far."""
 
-class Tokens(dict):
-    """Both vocabularies' ids and byte lengths by stretch of text, as 32-bit numbers; None if they cover other bytes."""
+    def __init__(self, lengths: np.ndarray):
+        self._lengths = lengths
+        self._ids, self._starts, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        starts = len(self._ids) + np.cumsum(counts) - counts
+        self._ids = np.concatenate((self._ids, ids))
+        self._starts, self._counts = np.concatenate((self._starts, starts)), np.concatenate((self._counts, counts))
+
+    def of(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and byte lengths of the tokens of numbered stretches, and how many each has."""
+        counts = self._counts[stretches]
+        ends = np.cumsum(counts)
+        at = np.repeat(self._starts[stretches] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+        ids = self._ids[at]
+        return ids, self._lengths[ids], counts
+
+
+class Tokens:
+    """Both vocabularies' tokens.  Stretches of text that have been met are not tokenized again."""
 
     def __init__(self, ranks: str, model: bytes):
-        super().__init__()
         first = read_ranks(ranks)
         self._first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=first, special_tokens={})
         self._second = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self._second.id_to_piece(i) for i in range(self._second.get_piece_size())]
+        self._space = names.index("▁")
         self._covered = [
             bytes([int(n[3:5], 16)]) if self._second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)
         ]
-        self._space = names.index("▁")
-        self._bytes = {i: b for b, i in first.items()}
-
-    def __missing__(self, stretch: str) -> Stretch | None:
-        raw = stretch.encode()
-        first = self._first.encode_ordinary(stretch)
-        # The second vocabulary puts a space before every text, but none before an empty one.
-        second = self._second.encode(stretch[1:]) if len(stretch) > 1 else [self._space]
-        covered, parts = [self._bytes[i] for i in first], [self._covered[i] for i in second]
-        found = None
-        if b"".join(covered) == raw == b"".join(parts):
-            found = tuple(np.array(x, "<u4").tobytes() for x in (first, [len(b) for b in covered], second, [len(b) for b in parts]))
-        if len(stretch) <= 40:
-            if len(self) >= CACHED // 2:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def of(self, text: str | None) -> Stretch:
-        """Ids and lengths of a text with a space before it; nothing for an empty one or if the bytes differ."""
-        found = list(map(self.__getitem__, _STRETCH.findall(" " + text))) if text else []
-        if not found or None in found:
-            return (b"",) * 4
-        return tuple(map(b"".join, zip(*found, strict=True)))
+        self._lengths = np.zeros(max(first.values()) + 1, np.int64), np.array([len(b) for b in self._covered])
+        self._lengths[0][list(first.values())] = [len(b) for b in first]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._same = np.zeros(0, bool)
+        self._sides = tuple(map(_Side, self._lengths))
+
+    def _learn(self, stretches: set[str]) -> None:
+        # The first vocabulary joins nothing across stretches unless one ends in white space.
+        firm, loose = ([s for s in stretches if s[-1].isspace() == kind] for kind in (False, True))
+        new = firm + loose
+        sizes = np.array([len(s.encode()) for s in new])
+        first = np.concatenate([self._first.encode_to_numpy(s).astype(np.int64) for s in ("".join(firm), *loose) if s])
+        ends = np.searchsorted(np.cumsum(self._lengths[0][first]), np.cumsum(sizes)) + 1
+        self._sides[0].add(first, np.diff(ends, prepend=0))
+        # The second puts a space before every text, but none before an empty one.
+        second = [found or [self._space] for found in self._second.encode([s[1:] for s in new], num_threads=1)]
+        self._sides[1].add(np.fromiter(itertools.chain.from_iterable(second), np.int64), np.array([len(x) for x in second]))
+        same = [b"".join(map(self._covered.__getitem__, x)) == s.encode() for s, x in zip(new, second, strict=True)]
+        self._same = np.concatenate((self._same, same))
+        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new)), strict=True))
+
+    def of(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For either vocabulary: ids, byte lengths and the number of tokens per text.
+
+        Each text is read with a space before it.  An empty one has no tokens, nor has one whose bytes differ.
+        """
+        found = [_STRETCH.findall(" " + t) if t else [] for t in texts]
+        every = list(itertools.chain.from_iterable(found))
+        if len(self._numbers) > CACHED:
+            self._forget()
+        if new := set(every) - self._numbers.keys():
+            self._learn(new)
+        numbers = np.fromiter(map(self._numbers.__getitem__, every), np.int64, len(every))
+        text = np.repeat(np.arange(len(texts)), [len(f) for f in found])
+        usable = np.bincount(text[~self._same[numbers]], minlength=len(texts))[text] == 0
+        numbers, text = numbers[usable], text[usable]
+        out = []
+        for side in self._sides:
+            ids, lengths, counts = side.of(numbers)
+            out.append((ids, lengths, np.bincount(text, counts, len(texts)).astype(np.int64)))
+        return out
 
 
 @functools.cache
@@ -118,8 +158,8 @@ def _groups(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_b: np.n
     last_a, last_b = np.flatnonzero(cut_a), np.flatnonzero(cut_b)
     group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
     codes = np.empty(len(ids_a) + len(ids_b), np.int64)
-    codes[np.arange(len(ids_a)) + np.concatenate(([0], last_b + 1))[group_a]] = 3 * ids_a.astype(np.int64) + cut_a
-    codes[np.arange(len(ids_b)) + last_a[group_b] + 1] = 3 * ids_b.astype(np.int64) + 2 * cut_b
+    codes[np.arange(len(ids_a)) + np.concatenate(([0], last_b + 1))[group_a]] = 3 * ids_a + cut_a
+    codes[np.arange(len(ids_b)) + last_a[group_b] + 1] = 3 * ids_b + 2 * cut_b
     text = _written(int(codes.max(initial=0)) // 3 + 1)
     parts = (codes[s:e].tolist() for s, e in zip(starts[:-1], starts[1:], strict=True))
     return [hashlib.sha256(b"".join(map(text.__getitem__, p))[:-1]).hexdigest() if p else "" for p in parts]
@@ -131,18 +171,16 @@ _PAIRS = "a array<int>, b array<int>, documents array<long>"
 
 def align(ids: list[int | None], texts: list[str | None], tokens: Tokens) -> dict[str, list]:
     """The columns of a block: one row per text, then one with the block's pairs."""
-    found = [tokens.of(t) for t in texts]
-    ids_a, lengths_a, ids_b, lengths_b = (np.frombuffer(b"".join(c), "<u4") for c in zip(*found, strict=True))
-    n_a, n_b = (np.array([len(f[i]) // 4 for f in found]) for i in (0, 2))
+    (ids_a, lengths_a, n_a), (ids_b, lengths_b, n_b) = tokens.of(texts)
     from_a = np.concatenate(([0], np.cumsum(n_a)))
     starts = np.unique(np.concatenate([np.arange(s, e, STRIDE) for s, e in zip(from_a[:-1], from_a[1:], strict=True)]))
-    a, b, cuts = lockstep(np.cumsum(lengths_a, dtype=np.int64), np.cumsum(lengths_b, dtype=np.int64), starts.astype(int))
+    a, b, cuts = lockstep(np.cumsum(lengths_a), np.cumsum(lengths_b), starts.astype(int))
     text_of = np.repeat(np.arange(len(texts)), n_a)
     cut_a, cut_b = np.zeros(len(ids_a), bool), np.zeros(len(ids_b), bool)
     cut_a[a[cuts]] = cut_b[b[cuts]] = True
     hashes = _groups(ids_a, ids_b, cut_a, cut_b, from_a + np.concatenate(([0], np.cumsum(n_b))))
     # Each text's pairs as places among the distinct pairs of the block.
-    pairs, place = np.unique(ids_a[a].astype(np.int64) << 32 | ids_b[b], return_inverse=True)
+    pairs, place = np.unique(ids_a[a] << 32 | ids_b[b], return_inverse=True)
     held, times = np.unique(text_of[a] * max(len(pairs), 1) + place, return_counts=True)
     holder, place = np.divmod(held, max(len(pairs), 1))
     at = np.searchsorted(holder, np.arange(len(texts) + 1))
