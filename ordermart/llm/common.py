@@ -13,16 +13,25 @@ from ordermart.session import new_work_dir
 # White space that separates words, as a character class: space and tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written below the shared work folder and read back.
 
     This ends the lineage: later steps read finished files, so a lost executor
-    costs only its running tasks.
+    costs only its running tasks.  What was shuffled on the way is removed from
+    the executors' disks at once.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def pieces(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
