@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.common import pieces, saved
+from ordermart.llm.common import saved, text_blocks
 from ordermart.llm.packing import CACHED, PATTERN, SPACE, read_ranks
 
 BLOCK_BYTES = 1 << 22
@@ -208,7 +208,8 @@ def _aligned(ranks: str, model: bytes) -> Callable[[Iterable[pa.RecordBatch]], I
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, number = _tokens(ranks, model), TaskContext.get().partitionId() << 32
-        for ids, texts in blocks(batches):
+        for batch in text_blocks(batches, BLOCK_BYTES):
+            ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
             columns = align(ids, texts, tokens) | {"block": [number] * (len(ids) + 1)}
             yield pa.RecordBatch.from_pydict(columns, schema=schema)
             number += 1
@@ -216,21 +217,6 @@ def _aligned(ranks: str, model: bytes) -> Callable[[Iterable[pa.RecordBatch]], I
     return run
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str | None]]]:
-    """Ids and texts, taken together until they hold enough characters."""
-    ids, texts, size = [], [], 0
-    for batch in (p for b in batches for p in pieces(b, 1000)):
-        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            ids.append(i)
-            texts.append(text)
-            size += len(text or "") + 1
-            if size >= BLOCK_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
 def _scored(texts: pa.Table, counts: pa.Table) -> pa.Table:
     """Add up each text's counts in one block."""
     known = np.zeros((2, counts.num_rows), np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,20 @@ def pieces(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], characters: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices whose ``text`` column holds about ``characters`` at most, or one row."""
+    for batch in (p for b in batches for p in pieces(b, 1000)):
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+        start, held = 0, 0
+        for at, size in enumerate(sizes.tolist()):
+            if at > start and held + size > characters:
+                yield batch.slice(start, at - start)
+                start, held = at, 0
+            held += size
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Groups of neighbouring rows with equal ``keys`` from batches sorted by them."""
     held: list[pa.Table] = []

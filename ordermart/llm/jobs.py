@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import alignment, clustering, language_model, license_scan, main_text, mixing, near_duplicates, packing, quality_rules, secret_scan, top_products
-from ordermart.llm.common import saved
 from ordermart.sources.tables import table_path
 
 
@@ -47,12 +46,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's cross-entropy difference to the documents labelled as good and not toxic."""
-    good = read(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
-    # Written by itself, the list of ids has a known size: while it is small, texts need not be shuffled to meet it.
-    labels = saved(good.select(F.col("doc_id").alias("_id")).distinct(), "good-documents")
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    marked = docs.join(labels, F.col("doc_id") == F.col("_id"), "left")
-    return language_model.cross_entropy_difference(marked, F.col("_id").isNotNull())
+    good = read(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    return language_model.cross_entropy_difference(read(spark, data_dir, "documents"), good)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.common import pieces, saved
+from ordermart.llm.common import saved, text_blocks
 
 # What every word and bigram of the vocabulary counts before any is seen.
 ADDED = 0.5
 # A word or bigram is common if it is more than one in this many; so fewer than this many are.
-COMMON = 2**18
+COMMON = 2**20
+
+# How much text, in bytes, is counted at once.
+TEXT = 1 << 22
 
 _EDGE = np.uint64(2)
 
@@ -63,20 +66,20 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (p for b in batches for p in pieces(b, 4000)):
-        grams, text = _grams(batch.column("text").to_pylist())
-        key, at = np.unique(grams, return_inverse=True)
-        own = np.array(batch.column("target").to_pylist(), bool)[text]
-        columns = [key, np.bincount(at[own], minlength=len(key)), np.bincount(at, minlength=len(key))]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "target", "corpus"])
+    for batch in text_blocks(batches, TEXT):
+        found = np.unique(_grams(batch.column("text").to_pylist())[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["key", "n"])
 
 
-def _terms(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _terms(texts: DataFrame, target_texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """What each word and repeated bigram adds to a token's difference, and whether it is common.
 
     Also what a bigram adds that occurs once, in another text or in a target text.
     """
-    each = rows.select("text", "target").mapInArrow(_counts, "key long, target long, corpus long")
+    counted = [df.select("text").mapInArrow(_counts, "key long, n long") for df in (texts, target_texts)]
+    zero = F.lit(0).cast("long")
+    each = counted[0].select("key", zero.alias("target"), F.col("n").alias("corpus"))
+    each = each.union(counted[1].select("key", F.col("n").alias("target"), zero.alias("corpus")))
     counts = each.groupBy("key").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
     counts = saved(counts.where("key % 2 = 0 or corpus > 1"), "grams")
     sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("target", "corpus")]
@@ -90,26 +93,20 @@ def _terms(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return counts.select("key", term.alias("term"), (F.col("corpus") * COMMON > whole["corpus"]).alias("common")), once
 
 
-def _lookups(
-    common: np.ndarray, terms: np.ndarray, once: np.ndarray
-) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per document with the sum of its terms in the sorted ``common``, and one per other word or bigram in it to look up.
-
-    The latter hold the term that counts if none is found.
-    """
+def _lookups(common: np.ndarray, terms: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per document with the sum of its terms in the sorted ``common``, and one per other word or bigram in it to look up."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in pieces(b, 1000)):
+        for batch in text_blocks(batches, TEXT // 2):
             grams, text = _grams(batch.column("text").to_pylist())
             at = np.minimum(np.searchsorted(common, grams), max(0, len(common) - 1))
             known = common[at] == grams if len(common) else np.zeros(len(grams), bool)
             rows, rare = batch.num_rows, text[~known]
             own = [np.bincount(text[known], terms[at[known]], rows), np.bincount(text, minlength=rows) // 2, np.ones(rows)]
-            alone = once[np.array(batch.column("target").to_pylist(), np.int64)[rare]]
-            # A document's own row needs no term; its key only spreads such rows.
+            # A document's own row looks nothing up; its key only spreads such rows.
             for doc, key, numbers in (
                 (np.arange(rows), batch.column("spread"), own),
-                (rare, grams[~known], [alone, np.zeros(len(rare)), np.zeros(len(rare))]),
+                (rare, grams[~known], [np.zeros(len(rare))] * 3),
             ):
                 ids = [batch.column(c).take(pa.array(doc)) for c in ("doc_id", "text_key")]
                 numbers = [pa.array(n.astype(t)) for n, t in zip(numbers, (np.float64, np.int64, np.int64), strict=True)]
@@ -122,28 +119,36 @@ def _lookups(
 
 
 def cross_entropy_difference(
-    docs: DataFrame, is_target: Column, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, targets: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Score every document: loss under the target model less loss under the corpus model, per token.
 
-    ``is_target`` marks the rows of ``docs`` to learn the target model from; the
-    corpus model learns from all rows.  Returns one row per input row with
+    The first column of ``targets`` has the ids of the documents to learn the target
+    model from; the corpus model learns from all.  Returns one row per input row with
     ``doc_id``, ``n_tokens`` (its words and the end) and ``score``.  Texts that
-    are NULL or have no words have no tokens and score 0, as do all if no row is
-    marked or every row is.  Rows with equal id and text get equal scores.
+    are NULL or have no words have no tokens and score 0, as do all if there are no
+    targets or every row is one.  Rows with equal id and text get equal scores.
     """
-    text = docs[text_col].cast("string").alias("text")
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text, F.coalesce(is_target, F.lit(False)).alias("target"))
-    terms, once = _terms(rows)
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    # Written by itself, the list of ids has a known size, by which Spark chooses how to join.
+    chosen = saved(targets.select(targets[targets.columns[0]].cast("long").alias("target_id")).dropna().distinct(), "targets")
+    is_chosen = F.col("doc_id") == F.col("target_id")
+    terms, once = _terms(rows, saved(rows.join(chosen, is_chosen, "left_semi").select("text"), "target-texts"))
     common = terms.where("common").select("key", "term").toPandas().sort_values("key")
     shape = "doc_id long, text_key long, key long, known double, n_tokens long, copies long"
-    keyed = rows.select("doc_id", "text", "target", F.xxhash64("text").alias("text_key")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
-    asked = keyed.mapInArrow(_lookups(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64), once), shape)
-    others = terms.where("not common").select("key", "term")
-
-    total = F.sum(F.coalesce("term", "known")).alias("total")
-    found = asked.join(others, "key", "left").groupBy("doc_id", "text_key").agg(total, F.sum("n_tokens").alias("n"), F.sum("copies").alias("copies"))
+    keyed = rows.withColumn("text_key", F.xxhash64("text")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
+    asked = keyed.mapInArrow(_lookups(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64)), shape)
+    found = asked.join(terms.where("not common").select("key", "term"), "key", "left").groupBy("doc_id", "text_key").agg(
+        F.sum(F.when(F.col("copies") == 0, F.coalesce("term", F.lit(0.0))).otherwise(F.col("known"))).alias("known"),
+        F.count_if((F.col("copies") == 0) & F.col("term").isNull()).alias("alone"),
+        F.sum("n_tokens").alias("n"),
+        F.sum("copies").alias("copies"),
+    )
+    term = F.when(F.col("target_id").isNull(), float(once[0])).otherwise(float(once[1]))
+    total = F.col("known") + F.col("alone") * term
     # Repeated rows are summed together, which leaves their mean as it is.
-    score = F.coalesce(F.try_divide("total", "n"), F.lit(0.0)).alias("score")
-    each = found.select("doc_id", (F.col("n") / F.col("copies")).cast("long").alias("n_tokens"), score, F.col("copies").cast("int").alias("copies"))
+    score = F.coalesce(F.try_divide(total, "n"), F.lit(0.0)).alias("score")
+    each = found.join(chosen, is_chosen, "left").select(
+        "doc_id", (F.col("n") / F.col("copies")).cast("long").alias("n_tokens"), score, F.col("copies").cast("int").alias("copies")
+    )
     return each.select("doc_id", "n_tokens", "score", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
