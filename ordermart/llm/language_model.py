@@ -18,6 +18,7 @@ a document does not find there is its own, and its term follows from that.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ ADDED = 0.5
 # A word or bigram is common if it is more than one in this many; so fewer than this many are.
 COMMON = 2**20
 
+# Words and bigrams are looked up in so many turns, each freeing its disk space for the next.
+TURNS = 2
 # How much text, in bytes, is counted at once.
 TEXT = 1 << 22
 
@@ -93,21 +96,25 @@ def _terms(texts: DataFrame, target_texts: DataFrame) -> tuple[DataFrame, np.nda
     return counts.select("key", term.alias("term"), (F.col("corpus") * COMMON > whole["corpus"]).alias("common")), once
 
 
-def _lookups(common: np.ndarray, terms: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per document with the sum of its terms in the sorted ``common``, and one per other word or bigram in it to look up."""
+def _lookups(common: np.ndarray, terms: np.ndarray, turn: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per other word or bigram than the sorted ``common`` ones to look up in this turn.
+
+    In the first turn also one per document, with the sum of its common terms.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, TEXT // 2):
             grams, text = _grams(batch.column("text").to_pylist())
             at = np.minimum(np.searchsorted(common, grams), max(0, len(common) - 1))
             known = common[at] == grams if len(common) else np.zeros(len(grams), bool)
-            rows, rare = batch.num_rows, text[~known]
+            asked = ~known & ((grams >> 1) % TURNS == turn)
+            rows, rare = batch.num_rows, text[asked]
             own = [np.bincount(text[known], terms[at[known]], rows), np.bincount(text, minlength=rows) // 2, np.ones(rows)]
             # A document's own row looks nothing up; its key only spreads such rows.
             for doc, key, numbers in (
                 (np.arange(rows), batch.column("spread"), own),
-                (rare, grams[~known], [np.zeros(len(rare))] * 3),
-            ):
+                (rare, grams[asked], [np.zeros(len(rare))] * 3),
+            )[turn > 0 :]:
                 ids = [batch.column(c).take(pa.array(doc)) for c in ("doc_id", "text_key")]
                 numbers = [pa.array(n.astype(t)) for n, t in zip(numbers, (np.float64, np.int64, np.int64), strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -137,13 +144,20 @@ def cross_entropy_difference(
     common = terms.where("common").select("key", "term").toPandas().sort_values("key")
     shape = "doc_id long, text_key long, key long, known double, n_tokens long, copies long"
     keyed = rows.withColumn("text_key", F.xxhash64("text")).withColumn("spread", F.xxhash64("doc_id", "text_key"))
-    asked = keyed.mapInArrow(_lookups(common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64)), shape)
-    found = asked.join(terms.where("not common").select("key", "term"), "key", "left").groupBy("doc_id", "text_key").agg(
-        F.sum(F.when(F.col("copies") == 0, F.coalesce("term", F.lit(0.0))).otherwise(F.col("known"))).alias("known"),
-        F.count_if((F.col("copies") == 0) & F.col("term").isNull()).alias("alone"),
-        F.sum("n_tokens").alias("n"),
-        F.sum("copies").alias("copies"),
-    )
+    common_keys, common_terms = common["key"].to_numpy(np.int64), common["term"].to_numpy(np.float64)
+    others = terms.where("not common").select("key", "term")
+    sums = {
+        "known": F.sum(F.when(F.col("copies") == 0, F.coalesce("term", F.lit(0.0))).otherwise(F.col("known"))),
+        "alone": F.count_if((F.col("copies") == 0) & F.col("term").isNull()),
+        "n": F.sum("n_tokens"),
+        "copies": F.sum("copies"),
+    }
+    turns = []
+    for turn in range(TURNS):
+        asked = keyed.mapInArrow(_lookups(common_keys, common_terms, turn), shape)
+        found = asked.join(others.where(F.pmod(F.shiftright("key", 1), F.lit(TURNS)) == turn), "key", "left")
+        turns.append(saved(found.groupBy("doc_id", "text_key").agg(*[c.alias(n) for n, c in sums.items()]), "looked-up"))
+    found = functools.reduce(DataFrame.union, turns).groupBy("doc_id", "text_key").agg(*[F.sum(n).alias(n) for n in sums])
     term = F.when(F.col("target_id").isNull(), float(once[0])).otherwise(float(once[1]))
     total = F.col("known") + F.col("alone") * term
     # Repeated rows are summed together, which leaves their mean as it is.
