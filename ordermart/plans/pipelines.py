@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import exprs as X
@@ -24,6 +24,7 @@ from ordermart.operators.keys import add_row_id
 from ordermart.plans import checks as C
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
+from ordermart.plans import star_rules as R
 from ordermart.plans.star import Star, build_dimensions, star_from_dimensions
 from ordermart.plans.storage import clustered, store_table_stats
 from ordermart.sources import csv as CSV
@@ -38,15 +39,7 @@ SOURCE_TABLES = tuple(S.SOURCE_SPECS)
 # Layout column of the written facts (a folder per purchase month); readers
 # select the declared columns, so it never shows in the facts' schema.
 FACT_MONTH = "purchase_month"
-
-# Dimensions with their key and the fact columns that refer to it.
-STAR_KEYS = (
-    ("d_date", "date_key", "purchase_date_key", "delivered_date_key", "estimated_delivery_date_key", "shipping_limit_date_key"),
-    ("d_customer", "customer_key", "customer_key"),
-    ("d_seller", "seller_key", "seller_key"),
-    ("d_product", "product_key", "product_key"),
-    ("d_payment_type", "payment_type_key", "primary_payment_type_key"),
-)
+FACTS = ("f_order", "f_order_item")
 
 
 def _first_violation(checks: list[tuple[str, DataFrame]]) -> None:
@@ -89,8 +82,7 @@ def load_source_layer(spark: SparkSession, feeds: CSV.Feeds, target: str) -> Dat
             checks.append((fk.name, V.orphans(child, list(fk.columns), staged[fk.parent], list(fk.parent_columns))))
         _first_violation(checks)
     except BaseException:
-        for path in pending.values():
-            store.discard(spark, path)
+        _discard_all(spark, pending)
         raise
     for path in pending.values():
         store.publish(spark, path)
@@ -126,56 +118,90 @@ def read_star(spark: SparkSession, base: str) -> Star:
     return Star(*(rd(n) for n in S.STAR_SPECS))
 
 
-def star_violations(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
-    """The star's constraints by name, each with the rows that break it."""
-    checks = []
-    for name, key, *_ in STAR_KEYS:
-        required = list(S.STAR_SPECS[name].required)
-        checks += [(f"{name}.not_null", V.null_violations(tables[name], required)), (f"{name}.{key}", V.duplicate_keys(tables[name], [key]))]
-    for name in ("f_order", "f_order_item"):
-        checks.append((f"{name}.not_null", V.null_violations(tables[name], list(S.STAR_SPECS[name].required))))
-        for parent, key, *columns in STAR_KEYS:
-            for c in columns:
-                if c in tables[name].columns:
-                    checks.append((f"{name}.{c}", V.orphans(tables[name], [c], tables[parent], [key])))
-    return checks
+def _write_star_table(df: DataFrame, target: str, name: str) -> str:
+    """Write a star table as a pending version.
+
+    Facts are laid out by purchase month and sorted by order_id, so month filters
+    prune folders and order joins skip row groups.
+    """
+    if name not in FACTS:
+        return store.write_pending(df, target, name)
+    return store.write_pending(clustered(df.select("*", fact_month()), FACT_MONTH, "order_id"), target, name, [FACT_MONTH])
+
+
+def fact_month() -> Column:
+    return F.trunc(X.date_of_key("purchase_date_key"), "month").alias(FACT_MONTH)
+
+
+def _publish_if_sound(spark: SparkSession, pending: dict[str, str]) -> DataFrame:
+    """Check the pending star tables by all rules; publish them together, or remove them if any is broken.
+
+    Returns the report, one row per rule.
+    """
+    tables = {name: spark.read.schema(S.STAR_SPECS[name].schema).parquet(path) for name, path in pending.items()}
+    found = R.violations(tables)
+    rows = found.collect()
+    sound = not any(r["violations"] for r in rows)
+    for path in pending.values():
+        store.publish(spark, path) if sound else store.discard(spark, path)
+    return spark.createDataFrame(rows, found.schema)
+
+
+def broken_rules(report: DataFrame) -> list[str]:
+    """The rules of a report that rows offend against, as ``table.column rule (rows)``."""
+    return [f"{r['table_name']}.{r['column_name']} {r['rule']} ({r['violations']})" for r in report.where("violations > 0").collect()]
+
+
+def publish_star(spark: SparkSession, star: Star, target: str) -> DataFrame:
+    """Offer a star for publication at ``target``; returns (rule, table_name, column_name, violations).
+
+    Its tables become current together if no row offends against any rule.
+    Otherwise the star is refused: the earlier one stays as it was.
+    """
+    pending: dict[str, str] = {}
+    try:
+        for name, df in star.by_name().items():
+            pending[name] = _write_star_table(df, target, name)
+        report = _publish_if_sound(spark, pending)
+    except BaseException:
+        _discard_all(spark, pending)
+        raise
+    for rule in broken_rules(report):
+        log.warning("star refused: %s", rule)
+    return report
 
 
 def write_star(spark: SparkSession, src: Sources, target: str) -> Star:
     """Build the star at ``target`` and return it as written.
 
     All seven tables are written as pending versions; the facts are built on the
-    written dimension keys.  Keys, required columns and references are checked
-    on these copies.  On a violation they are removed and the earlier star stays
-    current; otherwise all tables are published together.
+    written dimension keys.  These copies are checked by all rules of
+    :mod:`ordermart.plans.star_rules`.  If one is broken they are removed and the
+    earlier star stays current; otherwise all tables are published together.
     """
     pending: dict[str, str] = {}
-
-    def written(name: str) -> DataFrame:
-        fields = S.STAR_SPECS[name].schema
-        return spark.read.schema(fields).parquet(pending[name])
-
     try:
         dims = build_dimensions(src)
-        names = ("d_date", "d_customer", "d_seller", "d_product", "d_payment_type")
-        for name in names:
-            pending[name] = store.write_pending(getattr(dims, name), target, name)
-        built = star_from_dimensions(src, Fx.Dimensions(*map(written, names)))
-        for name, fact in (("f_order", built.f_order), ("f_order_item", built.f_order_item)):
-            # Facts are laid out by purchase month and sorted by order_id, so month
-            # filters prune folders and order joins skip row groups.
-            month = F.trunc(X.date_of_key("purchase_date_key"), "month").alias(FACT_MONTH)
-            pending[name] = store.write_pending(clustered(fact.select("*", month), FACT_MONTH, "order_id"), target, name, [FACT_MONTH])
-        _first_violation(star_violations({name: written(name) for name in S.STAR_SPECS}))
+        for name in R.DIMENSIONS:
+            pending[name] = _write_star_table(getattr(dims, name), target, name)
+        written = [spark.read.schema(S.STAR_SPECS[name].schema).parquet(pending[name]) for name in R.DIMENSIONS]
+        built = star_from_dimensions(src, Fx.Dimensions(*written))
+        for name in FACTS:
+            pending[name] = _write_star_table(getattr(built, name), target, name)
+        report = _publish_if_sound(spark, pending)
     except BaseException:
-        for path in pending.values():
-            store.discard(spark, path)
+        _discard_all(spark, pending)
         raise
-    for path in pending.values():
-        store.publish(spark, path)
+    if broken := broken_rules(report):
+        raise V.ConstraintViolation(", ".join(broken))
     return read_star(spark, target)
 
 
+def _discard_all(spark: SparkSession, pending: dict[str, str]) -> None:
+    for path in pending.values():
+        store.discard(spark, path)
+
+
 def build_star(spark: SparkSession, src: Sources, target: str) -> DataFrame:
     """Build, check and write the star with its column statistics; returns the reconciliation report."""
     written = write_star(spark, src, target)
