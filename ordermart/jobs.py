@@ -11,6 +11,7 @@ tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from ordermart.plans import approx as AP
 from ordermart.plans import baskets as B
 from ordermart.plans import checks as C
 from ordermart.plans import documents as DOC
+from ordermart.plans import forecast as FC
 from ordermart.plans import geo as G
 from ordermart.plans import history as H
+from ordermart.plans import layout as LY
 from ordermart.plans import models as M
 from ordermart.plans import pipelines as P
 from ordermart.plans import reviews as R
@@ -507,6 +510,13 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.write_clustered_items(s.items, s.orders, new_work_dir(spark, "clustered_write"))
 
 
+def fact_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both facts written for quick lookups by several keys; returns the item fact with the sources' ids."""
+    built = star(spark, data_dir)
+    facts = LY.write_lookup_layout(spark, built, new_work_dir(spark, "lookup_layout"))
+    return LY.item_lookups(facts["f_order_item"], built)
+
+
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column statistics of the item lines, stored with a written copy of the table."""
     base = new_work_dir(spark, "table_stats")
@@ -608,3 +618,8 @@ def review_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers clustered into segments by recency, frequency and spend."""
     return M.buyer_segments(sources(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that each customer state will place in each of the thirteen weeks from 2023-05-29."""
+    return FC.demand_forecast(sources(spark, data_dir), dt.date(2023, 5, 29), 13)

@@ -68,10 +68,11 @@ def write_table(
     base: str,
     name: str,
     partition_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` as a new version of table ``name`` under ``base``; returns the version path."""
     path = f"{base.rstrip('/')}/{name}/{_new_version_name()}"
-    w = df.write.mode("errorifexists")
+    w = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
