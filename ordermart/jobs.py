@@ -31,6 +31,7 @@ from ordermart.plans import models as M
 from ordermart.plans import pipelines as P
 from ordermart.plans import reviews as R
 from ordermart.plans import storage as ST
+from ordermart.plans import summaries as SM
 from ordermart.plans import dimensions as D
 from ordermart.plans import facts as Fx
 from ordermart.plans import questions as Q
@@ -510,6 +511,19 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.write_clustered_items(s.items, s.orders, new_work_dir(spark, "clustered_write"))
 
 
+def distinct_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and buyers at every level of month, state and category, from stored sketches."""
+    stored = ST.replace_table(SM.order_sets(sources(spark, data_dir)), new_work_dir(spark, "order_sets"), "order_sets")
+    return SM.distinct_counts(stored)
+
+
+def profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column statistics of the item lines per purchase month and for all, from stored profiles."""
+    target = new_work_dir(spark, "profiles")
+    SM.store_profiles(clustered_write(spark, data_dir), target)
+    return SM.read_profiles(spark, target)
+
+
 def fact_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both facts written for quick lookups by several keys; returns the item fact with the sources' ids."""
     built = star(spark, data_dir)
