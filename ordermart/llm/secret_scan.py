@@ -11,7 +11,9 @@ and a secret, or all three parts, has its weak parts reported as well.
 
 from __future__ import annotations
 
+import itertools
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -33,8 +35,10 @@ _IDENTIFIER = re.compile(
     r"""(?<![A-Za-z])(?:access_?key_?id|client_?id|account|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+_.@-]{3,})""",
     re.ASCII | re.IGNORECASE,
 )
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
-_ENDPOINT = re.compile(r"[a-z][a-z0-9+]*://[^\s\"'<>]+|(?<![A-Za-z])(?:host|endpoint|server|region)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.-]+")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+# A random token has at least one of each.
+_MIXED = [re.compile(c) for c in ("[a-z]", "[A-Z]", "[0-9]")]
+_ENDPOINT = re.compile(r"[a-z][a-z0-9+]{0,15}://[^\s\"'<>]+|(?<![A-Za-z])(?:host|endpoint|server|region)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.-]+")
 
 _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
 _PART = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("role", pa.string()), ("weak", pa.int32())])
@@ -55,20 +59,27 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def outside(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ``spans`` that overlap none of ``taken``."""
+    taken = sorted(taken)
+    starts, reach = [a for a, _ in taken], list(itertools.accumulate((b for _, b in taken), max))
+    # Of what starts before a span's end, the furthest end must not lie beyond its start.
+    before = [(span, bisect_left(starts, span[1])) for span in spans]
+    return [span for span, n in before if not n or reach[n - 1] <= span[0]]
+
+
 def linkable_parts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int | None]]:
     """Parts to link: (start, end, role, kind if reported only in company); none for a text without identifier."""
     named = [m.span(1) for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
     if not named and not any(kind == 1 for _, kind, _ in base):
         return []
     taken = [(a, b) for a, _, b in base]
-    free = lambda a, b: all(b <= x or y <= a for x, y in taken)
     parts: list[tuple[int, int, str, int | None]] = [(a, b, "key" if kind == 1 else "secret", None) for a, kind, b in base]
-    parts += [(a, b, "identifier", 3) for a, b in named if free(a, b)]
-    taken += named
+    parts += [(a, b, "identifier", 3) for a, b in outside(named, taken)]
     ends = [m.span() for m in _ENDPOINT.finditer(text)]
     parts += [(a, b, "endpoint", None) for a, b in ends]
-    taken += ends
-    parts += [(*m.span(), "secret", 4) for m in _TOKEN.finditer(text) if free(*m.span())]
+    tokens = [m.span() for m in _TOKEN.finditer(text) if all(c.search(m[0]) for c in _MIXED)]
+    parts += [(a, b, "secret", 4) for a, b in outside(tokens, taken + named + ends)]
     return parts if any(role == "secret" for _, _, role, _ in parts) else []
 
 
@@ -99,11 +110,10 @@ def linked_weak_spans(parts: DataFrame, reach: int = REACH) -> DataFrame:
     opens = F.coalesce((F.col("lo") > reached).cast("int"), F.lit(1))
     scopes = around.withColumn("opens", opens).withColumn("scope", F.sum("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
     scopes = scopes.groupBy("text_key", "scope").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    # Scopes are disjoint and cut into bins of their width or less, so a part meets one scope at most.
-    bins = F.explode(F.sequence(F.floor(F.col("lo") / reach), F.floor(F.col("hi") / reach)))
-    binned = scopes.withColumn("bin", bins)
-    placed = parts.withColumn("bin", F.floor(F.col("start") / reach)).join(binned, ["text_key", "bin"])
-    placed = placed.where("start >= lo and end <= hi")
+    # Scopes and parts are cut into bins, so that they meet by key; a part is in every scope that it overlaps.
+    bins = lambda a, b: F.explode(F.sequence(F.floor(F.col(a) / reach), F.floor(F.col(b) / reach)))
+    placed = parts.withColumn("bin", bins("start", "end")).join(scopes.withColumn("bin", bins("lo", "hi")), ["text_key", "bin"])
+    placed = placed.where("start < hi and end > lo")
     holds = lambda role: F.max((F.col("role") == role).cast("int")) == 1
     span = F.struct("start", F.col("weak").alias("kind"), "end")
     whole = placed.groupBy("text_key", "scope").agg(
