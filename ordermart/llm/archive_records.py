@@ -28,6 +28,8 @@ _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.IGNORECASE | re.DOTALL)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 _BREAK = re.compile(r"\s*[\r\n]\s*")
 
+_TEXT_TYPE = re.compile(r"text/|application/(?:[a-z.+-]*\+)?(?:xhtml|xml|json|javascript)\b")
+
 SHAPE = (
     "record_id string, warc_type string, refers_to string, target_uri string, warc_date string, content_type string, "
     "block_digest string, content_length long, block binary, record binary"
@@ -48,7 +50,7 @@ def last(headers: list[tuple[str, str]], name: str) -> str:
 
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, all headers in order with lower-case names, and the body with its transfer and content coding undone."""
+    """Status line, all headers in order with lower-case names, and the payload: the body without its transfer coding."""
     head, _, body = block.partition(b"\r\n\r\n")
     # A line that starts with white space goes on with the header before it.
     status, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("latin-1")).split("\r\n")
@@ -60,12 +62,23 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
             parts.append(rest[match.end() : match.end() + n])
             rest = rest[match.end() + n :] if n else b""
         body = b"".join(parts) if parts else body
+    return status, headers, body
+
+
+def unpacked(headers: list[tuple[str, str]], payload: bytes) -> bytes:
+    """The payload with its content coding undone."""
     if last(headers, "content-encoding").lower() in ("gzip", "x-gzip"):
         try:
-            body = gzip.decompress(body)
+            return gzip.decompress(payload)
         except (OSError, EOFError, zlib.error):
             pass  # servers mislabel plain bodies
-    return status, headers, body
+    return payload
+
+
+def is_text(headers: list[tuple[str, str]], body: bytes) -> bool:
+    """Whether a body can be read as text: by its content type, or if it names none by having no zero bytes."""
+    kind = last(headers, "content-type").partition(";")[0].strip().lower()
+    return bool(_TEXT_TYPE.match(kind)) if kind else b"\0" not in body[:1024]
 
 
 def decoded(headers: list[tuple[str, str]], body: bytes) -> str:
@@ -105,12 +118,14 @@ def _record(kind: str, source: dict, block: bytes, content_type: str) -> dict:
 
 
 def derived(source: dict) -> list[dict]:
-    """The metadata and conversion records of one response."""
+    """The metadata record of one response, and the conversion record if its body is text."""
     block = source["block"] or b""
-    status, headers, body = split_response(block)
-    page = decoded(headers, body)
+    status, headers, payload = split_response(block)
+    body = unpacked(headers, payload)
+    readable = is_text(headers, body)
+    page = decoded(headers, body) if readable else ""
     title = _TITLE.search(page)
-    fields = [("http-status", status), ("source-block-digest", source["block_digest"] or digest(block)), ("source-payload-digest", digest(body))]
+    fields = [("http-status", status), ("source-block-digest", source["block_digest"] or digest(block)), ("source-payload-digest", digest(payload))]
     fields += [(f"http-{k}", v) for k, v in headers]
     fields += [("title", " ".join(title[1].split()))] if title else []
     links = dict.fromkeys(a or b or c for a, b, c in _LINK.findall(page))
@@ -120,8 +135,11 @@ def derived(source: dict) -> list[dict]:
         except ValueError:
             fields.append(("outlink", link))
     about = "".join(f"{k}: {_BREAK.sub(' ', v.strip())}\r\n" for k, v in fields).encode("utf-8", "replace")
-    text = visible_text(page).encode("utf-8", "replace")
-    return [_record("metadata", source, about, "application/warc-fields"), _record("conversion", source, text, "text/plain; charset=utf-8")]
+    records = [_record("metadata", source, about, "application/warc-fields")]
+    if readable:
+        text = visible_text(page).encode("utf-8", "replace")
+        records.append(_record("conversion", source, text, "text/plain; charset=utf-8"))
+    return records
 
 
 def _derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +150,7 @@ def _derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
-    """Two records, ``metadata`` and ``conversion``, for every response record.
+    """A ``metadata`` record for every response record, and a ``conversion`` record for each with a text.
 
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date``,
     ``block_digest`` and ``block`` (the HTTP message); other columns are not

@@ -2,7 +2,7 @@
 
 import gzip
 
-from ordermart.llm.archive_records import derive_records, digest, split_response
+from ordermart.llm.archive_records import derive_records, digest, split_response, unpacked
 
 SHAPE = "record_id string, target_uri string, warc_date string, block_digest string, block binary, record string"
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nETag: \"7\"\r\n"
@@ -41,8 +41,21 @@ def test_codings_are_undone():
     packed = gzip.compress(b"hello")
     parts = b"%x\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (5, packed[:5], len(packed) - 5, packed[5:])
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
-    assert split_response(head + parts)[2] == b"hello"
-    assert split_response(head.replace(b"chunked", b"x") + b"plain")[2] == b"plain"
+    _, headers, payload = split_response(head + parts)
+    assert payload == packed and unpacked(headers, payload) == b"hello"
+    _, headers, payload = split_response(head.replace(b"chunked", b"x") + b"plain")
+    assert unpacked(headers, payload) == b"plain"
+
+
+def test_compressed_pages_and_images(spark):
+    packed, image = gzip.compress(b"<p>hello</p>", mtime=0), bytes(range(256)) * 8
+    heads = [b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n", b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n"]
+    rows = [(f"<urn:{i}>", None, None, None, head + body, None) for i, (head, body) in enumerate(zip(heads, (packed, image)))]
+    got = {(r.refers_to, r.warc_type): bytes(r.block).decode() for r in derive_records(spark.createDataFrame(rows, SHAPE)).collect()}
+    assert sorted(got) == [("<urn:0>", "conversion"), ("<urn:0>", "metadata"), ("<urn:1>", "metadata")]
+    assert got["<urn:0>", "conversion"] == "hello"
+    for i, payload in enumerate((packed, image)):
+        assert f"source-payload-digest: {digest(payload)}\r\n" in got[f"<urn:{i}>", "metadata"]
 
 
 def test_odd_rows(spark):
