@@ -94,9 +94,8 @@ def tokens(page: str) -> list[Token]:
             return
         raw = html.unescape(raw) if "&" in raw else raw
         link = any(s[0] == "a" for s in stack[-3:])
-        near = next((s[0] for s in reversed(stack) if s[0] in _BLOCKS), "")
         words = len(raw.split())
-        add(f"word {near}{' a' if link else ''}", words, raw)
+        add("word a" if link else "word", words, raw)
         if not link and not furniture:
             own_words[doubtful] += words if inside is None else words * MOST
 
@@ -112,7 +111,8 @@ def tokens(page: str) -> list[Token]:
             continue
         if name in _BLOCKS:
             block += 1
-        feature = f"tag {name if name in _KNOWN else 'other'}"
+        # Articles are written in any kind of block, whichever the labelled pages prefer.
+        feature = f"tag {'block' if name in _BLOCKS else name if name in _KNOWN else 'other'}"
         if tag[1]:
             if any(s[0] == name for s in stack):
                 while stack.pop()[0] != name:
@@ -198,7 +198,8 @@ def weight(token: Token, weights: dict[str, float]) -> float:
         return token.words * (MOST if token.inside else each)
     if not token.feature.startswith("tag"):
         return 0.0
-    return -LEAST / 10 if token.inside else -max(LEAST, min(MOST, -learned))
+    # A block with a single word that is sure to belong to an article makes up for its two tags.
+    return -LEAST / 10 if token.inside else -max(LEAST, min(MOST / 2, -learned))
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -241,7 +242,7 @@ def _labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, bool]] = Counter()
         for page in batch.column("html").to_pylist():
             for t in tokens(page):
-                if t.inside is not None:
+                if t.inside is not None and not t.furniture:
                     counts[t.feature, t.inside] += t.words or 1
         yield pa.RecordBatch.from_arrays(
             [
@@ -254,9 +255,9 @@ def _labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
-    """Log odds of lying inside an article for words and tags by element, from all pages that mark theirs.
+    """Log odds of lying inside an article for words, linked words and tags, from all pages that mark theirs.
 
-    Features are known element names, so the result is small for any input.
+    Furniture is left out, as it is when texts are extracted.  Features are known element names, so the result is small for any input.
     """
     marked = pages.select(F.col(html_col).cast("string").alias("html")).where(F.lower("html").rlike("<(article|main)|articlebody"))
     rows = marked.mapInArrow(_labels, "feature string, inside boolean, n long").groupBy("feature", "inside").agg(F.sum("n").alias("n")).collect()

@@ -1,6 +1,8 @@
 """All pages in these tests are made up."""
 
-from ordermart.llm.main_text import best_run, extract_main_text, main_text, tokens, visible_text
+import pytest
+
+from ordermart.llm.main_text import best_run, extract_main_text, learn_weights, main_text, tokens, visible_text
 
 PAGES = "page_id long, url string, html string, text string"
 BODY = "<h1>A title</h1><p>First words of <b>the</b> text,&nbsp;with 3 &lt; 4.<br>More<p>Second\n part <a href='/x'>linked</a>.</p>"
@@ -66,3 +68,22 @@ def test_visible_text_is_that_of_all_blocks():
     page = "<head><title>T</title></head><nav>menu</nav><p>a <b>b</b>\n c<br>d&lt;<script>if (a < b) '</p>'</script>e <button>press"
     assert visible_text(page) == "menu\na b c\nd<e press"
     assert visible_text("<svg>" * 20_000 + "x" + "<script>never ends") == "x"
+
+
+@pytest.fixture(scope="module")
+def weights(spark):
+    """Learned from pages that mark their article and write it in paragraphs only."""
+    article = "<h1>Words</h1>" + "<p>Some words of an <b>article</b> that is written in paragraphs.</p>" * 6
+    page = AROUND % f"<div>Top stories</div><article>{article}</article><div><a href=/a>Elsewhere</a> <a href=/b>on this site</a></div>"
+    return learn_weights(spark.createDataFrame([(i, None, page, None) for i in range(50)], PAGES))
+
+
+@pytest.mark.parametrize(
+    "outer, inner",
+    [("%s", "<p>%s</p>"), ("%s", "<div>%s</div>"), ("<div>%s</div>", "<div><span>%s</span></div>"), ("<ul>%s</ul>", "<li>%s</li>"),
+     ("<table>%s</table>", "<tr><td>%s</td></tr>"), ("<section>%s</section>", "<blockquote>%s</blockquote>"), ("%s", "%s<br><br>")],
+)
+def test_articles_without_markup_are_kept_whole(weights, outer, inner):
+    parts = ["A title", *[f"Block {i} has a number of words to read, {'more of them, ' * (i % 4)}and ends." for i in range(8)], "The end."]
+    page = AROUND % (outer % "".join(inner % p for p in parts))
+    assert main_text(page, weights) == " ".join(parts)
