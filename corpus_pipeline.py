@@ -12,7 +12,7 @@ from ordermart.llm import jobs
 from ordermart.llm.common import saved
 from ordermart.llm.mixing import mixed_documents
 from ordermart.llm.near_duplicates import drop_near_duplicates
-from ordermart.llm.packing import pack
+from ordermart.llm.packing import added_tokens, pack
 from ordermart.llm.quality_rules import drop_poor_documents
 from ordermart.llm.secret_scan import mask_secrets
 
@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences."""
-    return pack(docs, jobs.vocabulary())
+    return pack(docs, jobs.vocabulary(), added=added_tokens(jobs.vocabulary("byte_bpe_50k.json")))
 
 
 STAGES = [

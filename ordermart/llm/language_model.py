@@ -107,7 +107,9 @@ def _lookups(common: np.ndarray, terms: np.ndarray, turn: int) -> Callable[[Iter
             grams, text = _grams(batch.column("text").to_pylist())
             at = np.minimum(np.searchsorted(common, grams), max(0, len(common) - 1))
             known = common[at] == grams if len(common) else np.zeros(len(grams), bool)
-            asked = ~known & ((grams >> 1) % TURNS == turn)
+            asked = np.flatnonzero(~known & ((grams >> 1) % TURNS == turn))
+            # A document's rows follow each other, which packs them tighter.
+            asked = asked[np.argsort(text[asked], kind="stable")]
             rows, rare = batch.num_rows, text[asked]
             own = [np.bincount(text[known], terms[at[known]], rows), np.bincount(text, minlength=rows) // 2, np.ones(rows)]
             # A document's own row looks nothing up; its key only spreads such rows.
