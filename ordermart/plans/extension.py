@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,17 @@ def _staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _row_sum(df: DataFrame) -> Column:
+    """A sum over rows that tells apart different values, and NULLs in different columns."""
+    columns = sorted(df.columns)
+    return F.sum(F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)"))
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    one, other = (df.agg(F.count("*"), _row_sum(df)).first() for df in (a, b))
+    return one == other
+
+
 def extended_dimension(current: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` of a dimension with the keys of ``current`` where it has them; new rows continue its numbering."""
     spec = S.STAR_SPECS[name]
@@ -105,7 +116,9 @@ def _replace_orders(spark: SparkSession, target: str, name: str, touched: DataFr
     stored = spark.read.schema(layout).parquet(path)
     facts = _staged(facts.select("*", P.fact_month()), name)
     before = stored.join(touched, "order_id", "left_semi")
-    changed = _staged(facts.exceptAll(before).union(before.exceptAll(facts)).select("order_id", P.FACT_MONTH).distinct(), "changed")
+    now, then = (df.groupBy("order_id", P.FACT_MONTH).agg(_row_sum(df).alias(n)) for df, n in ((facts, "now"), (before, "then")))
+    differs = ~F.col("now").eqNullSafe(F.col("then"))
+    changed = _staged(now.join(then, ["order_id", P.FACT_MONTH], "full").where(differs).select("order_id", P.FACT_MONTH), "changed")
     months = [r[0] for r in changed.select(P.FACT_MONTH).distinct().collect()]
     if not months:
         return 0
@@ -142,8 +155,7 @@ def extend_star(spark: SparkSession, src: Sources, delivered: Sources, target: s
     if broken := P.broken_rules(R.violations(dims | facts)):
         raise ConstraintViolation(", ".join(broken))
     for name, df in dims.items():
-        current = getattr(star, name)
-        if not df.exceptAll(current).isEmpty() or not current.exceptAll(df).isEmpty():
+        if not _same_rows(df, getattr(star, name)):
             store.write_table(df, target, name)
     for name, df in facts.items():
         log.info("%s: %d months written", name, _replace_orders(spark, target, name, touched, df))
