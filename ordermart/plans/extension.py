@@ -23,21 +23,14 @@ from ordermart.plans import star_rules as R
 from ordermart.plans.facts import Dimensions
 from ordermart.plans.star import Star, star_from_dimensions
 from ordermart.plans.storage import clustered
-from ordermart.session import new_work_dir
 from ordermart.sources import schemas as S
 from ordermart.sources import store
+from ordermart.sources.store import staged
 from ordermart.sources.tables import Sources, conform
 
 log = logging.getLogger(__name__)
 
 
-def _staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared work folder, so that later steps read one and the same copy."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _row_sum(df: DataFrame) -> Column:
     """A sum over rows that tells apart different values, and NULLs in different columns."""
     columns = sorted(df.columns)
@@ -98,7 +91,7 @@ def touched_orders(src: Sources, delivered: Sources, star: Star, dates: DataFram
         (src.items, "shipping_limit_date"),
     ):
         parts.append(df.join(new_days, F.to_date(column) == F.col("date"), "left_semi").select("order_id"))
-    return _staged(reduce(DataFrame.union, parts).where("order_id is not null").distinct(), "touched")
+    return staged(reduce(DataFrame.union, parts).where("order_id is not null").distinct(), "touched")
 
 
 def _of_orders(src: Sources, orders: DataFrame) -> Sources:
@@ -114,17 +107,17 @@ def _replace_orders(spark: SparkSession, target: str, name: str, touched: DataFr
     path = store.current_version(spark, target, name)
     layout = T.StructType([*S.STAR_SPECS[name].schema.fields, T.StructField(P.FACT_MONTH, T.DateType())])
     stored = spark.read.schema(layout).parquet(path)
-    facts = _staged(facts.select("*", P.fact_month()), name)
+    facts = staged(facts.select("*", P.fact_month()), name)
     before = stored.join(touched, "order_id", "left_semi")
     now, then = (df.groupBy("order_id", P.FACT_MONTH).agg(_row_sum(df).alias(n)) for df, n in ((facts, "now"), (before, "then")))
     differs = ~F.col("now").eqNullSafe(F.col("then"))
-    changed = _staged(now.join(then, ["order_id", P.FACT_MONTH], "full").where(differs).select("order_id", P.FACT_MONTH), "changed")
+    changed = staged(now.join(then, ["order_id", P.FACT_MONTH], "full").where(differs).select("order_id", P.FACT_MONTH), "changed")
     months = [r[0] for r in changed.select(P.FACT_MONTH).distinct().collect()]
     if not months:
         return 0
     orders = changed.select("order_id").distinct()
     kept = stored.where(F.col(P.FACT_MONTH).isin(months)).join(orders, "order_id", "left_anti")
-    rows = _staged(kept.union(facts.join(orders, "order_id", "left_semi").select(*kept.columns)), f"{name}-months")
+    rows = staged(kept.union(facts.join(orders, "order_id", "left_semi").select(*kept.columns)), f"{name}-months")
     if rows.select(P.FACT_MONTH).distinct().count() < len(months):
         # Replacing folders leaves one that loses all its rows as it is; then the whole table is written anew.
         rest = stored.where(~F.col(P.FACT_MONTH).isin(months))
@@ -148,10 +141,10 @@ def extend_star(spark: SparkSession, src: Sources, delivered: Sources, target: s
     for name, rows in _dimension_rows(src, delivered, star).items():
         current = getattr(star, name)
         extended = conform(rows, S.STAR_SPECS[name]) if name == "d_date" else extended_dimension(current, rows, name)
-        dims[name] = _staged(extended, name)
+        dims[name] = staged(extended, name)
     touched = touched_orders(src, delivered, star, dims["d_date"])
     found = star_from_dimensions(_of_orders(src, touched), Dimensions(**dims))
-    facts = {name: _staged(getattr(found, name), name) for name in P.FACTS}
+    facts = {name: staged(getattr(found, name), name) for name in P.FACTS}
     if broken := P.broken_rules(R.violations(dims | facts)):
         raise ConstraintViolation(", ".join(broken))
     for name, df in dims.items():

@@ -14,7 +14,12 @@ does, and leaves the earlier star in place.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +39,8 @@ from ordermart.sources.tables import Sources, conform
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 SOURCE_TABLES = tuple(S.SOURCE_SPECS)
 
 # Layout column of the written facts (a folder per purchase month); readers
@@ -43,10 +50,16 @@ FACTS = ("f_order", "f_order_item")
 
 
 def _first_violation(checks: list[tuple[str, DataFrame]]) -> None:
-    """Run the checks in order and raise on the first one that finds a violating row."""
-    for name, violations in checks:
-        if violations.limit(1).count() > 0:
-            raise V.ConstraintViolation(name)
+    """Run all checks in one job and raise on the first one that finds a violating row."""
+    found = reduce(DataFrame.union, [v.select(F.lit(i).alias("place")).limit(1) for i, (_, v) in enumerate(checks)])
+    if places := [r["place"] for r in found.collect()]:
+        raise V.ConstraintViolation(checks[min(places)][0])
+
+
+def _side_by_side(spark: SparkSession, job: Callable[[str], T], names: Iterable[str]) -> dict[str, Future[T]]:
+    """Run ``job`` for every name, a few at a time, so that small tables do not wait for large ones."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
 
 
 def load_source_layer(spark: SparkSession, feeds: CSV.Feeds, target: str) -> DataFrame:
@@ -54,40 +67,35 @@ def load_source_layer(spark: SparkSession, feeds: CSV.Feeds, target: str) -> Dat
 
     ``feeds`` is a folder with one ``<table>.csv`` each, or a map from table to path.
 
-    Each feed is type-checked, converted, reduced (reviews) or numbered
-    (geolocation) and written as a pending version that readers cannot see.
-    Keys and references are then checked on those columnar copies, reading
-    only the key columns; on the first violation the pending versions are
-    removed and the earlier tables stay current.  Otherwise all nine are
-    published.  Returns (table_name, row_count) of the tables, by name.
+    Each feed is converted and type-checked in one pass into a copy in the shared
+    work folder; reviews are reduced there.  Keys and references are checked on these
+    columnar copies, reading only the key columns.  Nothing is written to ``target``
+    before all checks have passed; then all nine tables are written and published
+    together.  Returns (table_name, row_count) of the tables, by name.
     """
     CSV.check_feeds_exist(spark, feeds, SOURCE_TABLES)
-    pending: dict[str, str] = {}
-    try:
-        for name in SOURCE_TABLES:
-            df = CSV.read_feed(spark, feeds, S.SOURCE_SPECS[name])
-            if name == "order_reviews":
-                df = Fx.dedup_reviews(df)
-            elif name == "geolocation":
-                df = conform(add_row_id(df, "geolocation_id"), S.GEOLOCATION)
-            pending[name] = store.write_pending(df, target, name)
-        staged = {n: spark.read.schema(S.SOURCE_SPECS[n].schema).parquet(p) for n, p in pending.items()}
-        checks: list[tuple[str, DataFrame]] = []
-        for name in C.UNIQUE_KEY_TABLES:
-            spec = S.SOURCE_SPECS[name]
-            checks.append((f"{name}.not_null", V.null_violations(staged[name], list(spec.required))))
-            checks.append((f"{name}.primary_key", V.duplicate_keys(staged[name], list(spec.key))))
-        for fk in C.FOREIGN_KEYS:
-            child = staged[C.FK_CHILD[fk.name]]
-            checks.append((fk.name, V.orphans(child, list(fk.columns), staged[fk.parent], list(fk.parent_columns))))
-        _first_violation(checks)
-    except BaseException:
+    read = _side_by_side(spark, lambda name: CSV.read_feed(spark, feeds, S.SOURCE_SPECS[name]), SOURCE_TABLES)
+    staged = {name: done.result() for name, done in read.items()}
+    staged["order_reviews"] = store.staged(Fx.dedup_reviews(staged["order_reviews"]), "reviews")
+    checks: list[tuple[str, DataFrame]] = []
+    for name in C.UNIQUE_KEY_TABLES:
+        spec = S.SOURCE_SPECS[name]
+        checks.append((f"{name}.not_null", V.null_violations(staged[name], list(spec.required))))
+        checks.append((f"{name}.primary_key", V.duplicate_keys(staged[name], list(spec.key))))
+    for fk in C.FOREIGN_KEYS:
+        child = staged[C.FK_CHILD[fk.name]]
+        checks.append((fk.name, V.orphans(child, list(fk.columns), staged[fk.parent], list(fk.parent_columns))))
+    _first_violation(checks)
+    staged["geolocation"] = conform(add_row_id(staged["geolocation"], "geolocation_id"), S.GEOLOCATION)
+    written = _side_by_side(spark, lambda name: store.write_pending(staged[name], target, name), staged)
+    pending = {name: done.result() for name, done in written.items() if not done.exception()}
+    if len(pending) < len(written):
         _discard_all(spark, pending)
-        raise
+        raise next(e for done in written.values() if (e := done.exception()))
     for path in pending.values():
         store.publish(spark, path)
-    written = {name: store.read_table(spark, target, name, S.SOURCE_SPECS[name].schema) for name in SOURCE_TABLES}
-    return V.row_counts(spark, written)
+    tables = {name: store.read_table(spark, target, name, S.SOURCE_SPECS[name].schema) for name in SOURCE_TABLES}
+    return V.row_counts(spark, tables)
 
 
 def read_source_layer(spark: SparkSession, base: str) -> Sources:

@@ -4,34 +4,34 @@ Dialect: a header line, comma separator, fields quoted with ``"`` and quotes
 doubled inside them, quoted fields may span lines, backslash is an ordinary
 character, an unquoted empty field is NULL and ``""`` is the empty string.
 
-Feeds are read as text first and converted with ``try_cast``: a value that
-does not convert is counted per column in one aggregate and the read fails
-naming the columns.  Converting explicitly (instead of letting the typed
+Feeds are read as text and converted with ``try_cast`` in one pass, which also
+counts the values of each column that do not convert; if there are any, the read
+fails naming the columns.  Converting explicitly (instead of letting the typed
 reader parse) keeps decimals from swallowing thousands separators and
 catches bad values in columns a later query would never read.
 
-``multiLine`` parsing cannot split a file, so parallelism comes from a feed
-being many files.
+Large files are read by many tasks, also if quoted fields span lines; see
+:mod:`ordermart.sources.records`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators.quality import ConstraintViolation
 from ordermart.sources import schemas as S
 from ordermart.sources import store
+from ordermart.sources.records import read_records
 
 # A NULL marker that never occurs in data, so that unquoted empty fields and
 # quoted empty strings stay apart.
 _NEVER = "\u0001"
 
 READ_OPTIONS = {
-    "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -83,23 +83,19 @@ def check_feeds_exist(spark: SparkSession, feeds: Feeds, names: Iterable[str]) -
 
 def read_raw(spark: SparkSession, path: str, spec: S.TableSpec) -> DataFrame:
     """The feed's columns as text, bound by position to the spec's feed columns."""
-    text = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.feed_columns])
-    r = spark.read.schema(text)
-    for k, v in READ_OPTIONS.items():
-        r = r.option(k, v)
-    return r.csv(path)
+    text = ", ".join(f"`{c}` string" for c in spec.feed_columns)
+    return read_records(spark, path).select(F.from_csv("record", text, READ_OPTIONS).alias("r")).select("r.*")
 
 
 def typed(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """The columns converted to their declared types; NULL where a value does not convert."""
     types = {f.name: f.dataType for f in spec.schema.fields}
-    return raw.select(*[F.col(c).cast(types[c]).alias(c) for c in spec.feed_columns])
-
+    return raw.select(*[F.col(c).try_cast(types[c]).alias(c) for c in spec.feed_columns])
 
-def conversion_errors(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
-    """(column_name, row_count) of text values that do not fit the declared type or length."""
-    from ordermart.operators.quality import domain_violations
 
-    rules = {}
+def misfits(spec: S.TableSpec) -> dict[str, Column]:
+    """Per feed column, how many text values do not fit its declared type or length."""
+    found = {}
     for f in spec.schema.fields:
         if f.name not in spec.feed_columns:
             continue
@@ -109,19 +105,23 @@ def conversion_errors(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
             bad = c.isNotNull() & c.try_cast(f.dataType).isNull()
         if f.name in spec.max_length:
             bad = bad | (F.char_length(c) > spec.max_length[f.name])
-        rules[f.name] = bad
-    return domain_violations(raw, rules)
+        found[f.name] = F.count_if(F.coalesce(bad, F.lit(False)))
+    return found
+
 
+def read_feed(spark: SparkSession, feeds: Feeds, spec: S.TableSpec) -> DataFrame:
+    """Read feed ``spec.name`` from ``feeds``; fail naming every column holding an unfit value.
 
-def read_feed(spark: SparkSession, feeds: Feeds, spec: S.TableSpec, validate: bool = True) -> DataFrame:
-    """Read feed ``spec.name`` from ``feeds``; fail naming every column holding an unfit value."""
+    The feed is parsed once: what is returned is a copy in the shared work folder.
+    """
     check_feeds_exist(spark, feeds, [spec.name])
-    raw = read_raw(spark, feed_path(feeds, spec.name), spec)
-    if validate:
-        bad = [r["column_name"] for r in conversion_errors(raw, spec).collect()]
-        if bad:
-            raise ConstraintViolation(f"{spec.name}.types", "values that do not fit: " + ", ".join(bad))
-    return typed(raw, spec)
+    seen = Observation()
+    counted = read_raw(spark, feed_path(feeds, spec.name), spec).observe(seen, *[n.alias(c) for c, n in misfits(spec).items()])
+    copy = store.staged(typed(counted, spec), f"feed-{spec.name}")
+    bad = [c for c, n in seen.get.items() if n]
+    if bad:
+        raise ConstraintViolation(f"{spec.name}.types", "values that do not fit: " + ", ".join(bad))
+    return copy
 
 
 def write_feed(df: DataFrame, folder: str, name: str, files: int | None = None) -> str:

@@ -24,6 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordermart.session import new_work_dir
+
 SUCCESS = "_SUCCESS"
 
 
@@ -79,6 +81,13 @@ def write_table(
     return path
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder, so that later steps read one and the same copy."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_pending(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a version of ``name`` that readers do not see yet; returns its path.
 

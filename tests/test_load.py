@@ -76,7 +76,7 @@ def _fails_with(spark, tmp_path, change, constraint):
     with pytest.raises(ConstraintViolation) as e:
         run_load(spark, tmp_path, tables_with(change))
     assert e.value.constraint == constraint or constraint in str(e.value)
-    assert store.current_version(spark, str(target), "order_items") is None
+    assert not store.exists(spark, str(target))
 
 
 def test_repeated_item_key_stops_the_load(spark, tmp_path):
@@ -243,6 +243,12 @@ def test_read_feed_keeps_text_and_nulls(spark, tmp_path):
     assert back.where(F.col("order_delivered_customer_date").isNull()).count() == 2
 
 
+def test_feed_of_a_header_alone_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text("customer_id,customer_zip_code_prefix,customer_state\n")
+    back = CSV.read_feed(spark, str(tmp_path), S.CUSTOMERS)
+    assert back.columns == S.CUSTOMERS.feed_columns and back.count() == 0
+
+
 def test_answer_all_questions_writes_every_result(spark, tmp_path):
     from datasets import data_dir
     from ordermart.plans import questions as Q
