@@ -22,7 +22,7 @@ from ordermart.plans import pipelines as P
 from ordermart.plans import star_rules as R
 from ordermart.plans.facts import Dimensions
 from ordermart.plans.star import Star, star_from_dimensions
-from ordermart.plans.storage import clustered
+from ordermart.plans.storage import of_months, replace_months
 from ordermart.sources import schemas as S
 from ordermart.sources import store
 from ordermart.sources.store import staged
@@ -116,15 +116,9 @@ def _replace_orders(spark: SparkSession, target: str, name: str, touched: DataFr
     if not months:
         return 0
     orders = changed.select("order_id").distinct()
-    kept = stored.where(F.col(P.FACT_MONTH).isin(months)).join(orders, "order_id", "left_anti")
+    kept = stored.where(of_months(P.FACT_MONTH, months)).join(orders, "order_id", "left_anti")
     rows = staged(kept.union(facts.join(orders, "order_id", "left_semi").select(*kept.columns)), f"{name}-months")
-    if rows.select(P.FACT_MONTH).distinct().count() < len(months):
-        # Replacing folders leaves one that loses all its rows as it is; then the whole table is written anew.
-        rest = stored.where(~F.col(P.FACT_MONTH).isin(months))
-        store.write_table(clustered(rest.union(rows), P.FACT_MONTH, "order_id"), target, name, [P.FACT_MONTH])
-    else:
-        months_only = clustered(rows, P.FACT_MONTH, "order_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        months_only.partitionBy(P.FACT_MONTH).parquet(path)
+    replace_months(stored, rows, months, P.FACT_MONTH, "order_id", target, name)
     return len(months)
 
 

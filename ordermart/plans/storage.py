@@ -7,7 +7,9 @@ content readable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +71,55 @@ def store_table_stats(spark: SparkSession, base: str, name: str, schema: T.Struc
     return spark.read.parquet(path)
 
 
+def of_months(month: str, months: list[dt.date | None]) -> Column:
+    """Whether column ``month`` is one of ``months``, which may include None."""
+    return F.coalesce(F.col(month).isin([m for m in months if m]), F.lit(None in months))
+
+
+def replace_months(stored: DataFrame, rows: DataFrame, months: list[dt.date | None], month: str, key: str, base: str, name: str) -> None:
+    """Put ``rows`` in place of all that table ``name`` holds of ``months``; the files of other months stay as they are.
+
+    ``stored`` is the table with its layout column ``month``, and ``rows`` must not be read from it.
+    A run that was stopped here is finished by running it again.
+    """
+    if rows.select(month).distinct().count() < len(months):
+        # Replacing folders leaves one that loses all its rows as it is; then the whole table is written anew.
+        rest = stored.where(~of_months(month, months))
+        store.write_table(clustered(rest.unionByName(rows), month, key), base, name, [month])
+    else:
+        path = store.current_version(stored.sparkSession, base, name)
+        months_only = clustered(rows, month, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        months_only.partitionBy(month).parquet(path)
+
+
+def merge_by_month(batch: DataFrame, base: str, name: str, key: str, time: str) -> DataFrame:
+    """Upsert ``batch`` into table ``name``, which is laid out by the month of column ``time``; returns the table.
+
+    Batch rows replace table rows with the same ``key``, also if their month changes, and
+    new keys are added; of repeated keys inside the batch the smallest row is kept.  Only
+    months that lose, gain or change a row are written again, so merging the same batch
+    once more writes nothing.  Rows without a time have a folder of their own.
+    """
+    spark, columns = batch.sparkSession, batch.columns
+    month = f"{time}_month"
+    incoming = keep_latest(batch, [key], [F.col(c).asc_nulls_first() for c in columns if c != key])
+    incoming = store.staged(incoming.select(*columns, X.month_start(time).alias(month)), "incoming")
+    path = store.current_version(spark, base, name)
+    if path is None:
+        store.write_table(clustered(incoming, month, key), base, name, [month])
+        return store.read_table(spark, base, name, batch.schema)
+    stored = spark.read.schema(incoming.schema).parquet(path)
+    before = store.staged(stored.join(incoming.select(key), key, "left_semi").select(*incoming.columns), "before")
+    changed = store.staged(incoming.subtract(before), "changed")
+    left = before.join(changed.select(key), key, "left_semi")
+    months = [r[0] for r in changed.select(month).union(left.select(month)).distinct().collect()]
+    if months:
+        kept = stored.where(of_months(month, months)).join(changed.select(key), key, "left_anti")
+        rows = store.staged(kept.unionByName(changed), "months")
+        replace_months(stored, rows, months, month, key, base, name)
+    return store.read_table(spark, base, name, batch.schema)
+
+
 def merge_into(batch: DataFrame, base: str, name: str, key: list[str]) -> DataFrame:
     """Upsert ``batch`` into table ``name`` on ``key``; returns the merged table read back.
 
