@@ -42,3 +42,14 @@ def test_odd_rows(spark):
     got = top_products(spark.createDataFrame(rows, SHAPE), "id = 0", k=10).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 7, 2**63 - 1)] * 2 + [(2, 0, 1024**2)] * 2 + [(3, None, 1024 * 512)] * 2
     assert top_products(spark.createDataFrame([], SHAPE), "id = 0").collect() == []
+
+
+def test_parts_of_queries_and_vectors_meet_without_broadcasts(spark, monkeypatch):
+    for name, size in (("QUERY_BLOCK", 8), ("SEEDED", 16), ("HELD", 32), ("BUCKET", 100)):
+        monkeypatch.setattr(f"ordermart.llm.top_products.{name}", size)
+    rng = np.random.default_rng(5)
+    rows = [(i, (0.2 * rng.normal(size=8)).tolist(), None) for i in range(2500)]
+    rows += [(2500 + i, rows[0][1], None) for i in range(300)]
+    found = top_products(spark.createDataFrame(rows, SHAPE), "id % 20 = 0", k=3)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    assert sorted(tuple(r) for r in found.collect()) == by_brute_force(rows, lambda i: i % 20 == 0, 3)
