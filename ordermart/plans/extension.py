@@ -137,8 +137,8 @@ def extend_star(spark: SparkSession, src: Sources, delivered: Sources, target: s
         extended = conform(rows, S.STAR_SPECS[name]) if name == "d_date" else extended_dimension(current, rows, name)
         dims[name] = staged(extended, name)
     touched = touched_orders(src, delivered, star, dims["d_date"])
-    found = star_from_dimensions(_of_orders(src, touched), Dimensions(**dims))
-    facts = {name: staged(getattr(found, name), name) for name in P.FACTS}
+    found = star_from_dimensions(_of_orders(src, touched), Dimensions(**dims), staged)
+    facts = {name: getattr(found, name) for name in P.FACTS}
     if broken := P.broken_rules(R.violations(dims | facts)):
         raise ConstraintViolation(", ".join(broken))
     for name, df in dims.items():

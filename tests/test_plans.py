@@ -87,3 +87,12 @@ def test_single_partition_only_gathers_partial_aggregates(spark, name):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1]
             assert "HashAggregate" in below and "partial_" in below, below
+
+
+def test_rows_are_numbered_where_they_were_sorted(spark):
+    found = jobs.dim_customer(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count("Window [") == 1  # over the rows per partition
+
+
+def test_latest_reviews_leave_comments_unread(spark):
+    assert "review_comment" not in jobs.order_latest_review(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
