@@ -156,3 +156,10 @@ def test_failed_replacement_keeps_the_earlier_table(spark, tmp_path):
     twice = sorted(tuple(r) for r in merge_into(batch, base, "t", ["k"]).collect())
     assert once == twice == [("a", 1), ("b", 20), ("c", 3)]
     assert [tuple(r) for r in store.read_table(spark, base, "u").collect()] == [("z", 9)]
+
+
+def test_orphans_share_no_sorted_join_with_a_frequent_key(spark):
+    child = spark.range(1000).select(F.when(F.col("id") < 990, "often").otherwise("lost").alias("c"))
+    found = orphans(child, ["c"], spark.createDataFrame([("often",), (None,)], "p string"), ["p"])
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.collect()] == [("lost", 10)]
