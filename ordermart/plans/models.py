@@ -24,6 +24,7 @@ from ordermart.plans import facts as Fx
 from ordermart.plans.analytics import rfm_scores
 from ordermart.plans.geo import zip_centroids
 from ordermart.plans.reviews import trimmed_comment
+from ordermart.sources.store import staged
 from ordermart.sources.tables import Sources
 
 CUTOFF = _dt.datetime(2023, 3, 1)
@@ -181,6 +182,8 @@ def low_review_classifier(src: Sources) -> DataFrame:
     cols = ["late", "late_unknown", "late_days", "days", "not_delivered"] + NUMERIC_ORDER_FEATURES
     # Every feature is filled, so no NULL reaches the solver as NaN.
     feats = feats.fillna(0.0, subset=cols)
+    # Scaling, training and scoring each read all features, which are computed once.
+    feats = staged(feats.select("order_id", "order_purchase_timestamp", "label", *cols), "features")
     train, score = _split(feats, "order_purchase_timestamp")
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
