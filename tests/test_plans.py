@@ -96,3 +96,7 @@ def test_rows_are_numbered_where_they_were_sorted(spark):
 
 def test_latest_reviews_leave_comments_unread(spark):
     assert "review_comment" not in jobs.order_latest_review(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_low_reviews_are_scored_on_stored_features(spark):
+    assert "Join" not in plan(jobs.low_review_classifier(spark, data_dir("sf0.01")))
