@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from datasets import data_dir
@@ -100,3 +102,12 @@ def test_latest_reviews_leave_comments_unread(spark):
 
 def test_low_reviews_are_scored_on_stored_features(spark):
     assert "Join" not in plan(jobs.low_review_classifier(spark, data_dir("sf0.01")))
+
+
+def test_lines_are_gathered_by_order_once_for_sums_and_join(spark):
+    from ordermart.plans.facts import fact_order_seller
+
+    star = jobs.star(spark, data_dir("sf0.01"))
+    found = plan(fact_order_seller(star.f_order, star.f_order_item, star.d_seller))
+    assert "hashpartitioning(order_id" in found
+    assert not re.search(r"hashpartitioning\(order_id#\d+, seller_key", found)
