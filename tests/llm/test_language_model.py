@@ -46,6 +46,28 @@ def test_scores_equal_those_of_two_models_in_memory(spark, monkeypatch, common):
     assert got == pytest.approx(brute_force(rows))
 
 
+def test_what_is_gathered_at_once_does_not_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 10)
+    monkeypatch.setattr(language_model, "GATHERED", 200)
+    monkeypatch.setattr(language_model, "TEXT", 500)
+    held, gathered = spark.sparkContext.accumulator(0), language_model._gathered
+
+    def watched(terms):
+        def run(part):
+            held.add(1)
+            assert sum(map(len, part["keys"].to_pylist())) < 8 * 2 * 2 * 200
+            return gathered(terms)(part)
+
+        return run
+
+    monkeypatch.setattr(language_model, "_gathered", watched)
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{rng.randrange(900)}" for _ in range(30)), i % 3 == 0, None) for i in range(150)]
+    got = {r.doc_id: r.score for r in scored(spark, rows).collect()}
+    assert got == pytest.approx(brute_force(rows))
+    assert held.value >= 20
+
+
 def test_held_out_texts_are_told_apart(spark):
     rng = random.Random(5)
     words = {like: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)] for like in (True, False)}
