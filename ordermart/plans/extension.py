@@ -4,11 +4,15 @@ Surrogate keys already given stay: known rows keep theirs, and only new ones are
 numbered, from the last key on.  Facts are recomputed for the orders that the
 delivery can change and compared with the stored ones; only the months that hold a
 changed order are written again.  The same delivery once more changes nothing.
+
+The delivery is taken to be much smaller than what is stored, so rows are picked by its
+keys before they are shuffled.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators.keys import with_surrogate_key
+from ordermart.operators.matching import matching
 from ordermart.operators.quality import ConstraintViolation
 from ordermart.plans import dimensions as D
 from ordermart.plans import pipelines as P
@@ -43,48 +48,59 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 
 def extended_dimension(current: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` of a dimension with the keys of ``current`` where it has them; new rows continue its numbering."""
+    """The dimension ``current`` with the delivered ``rows`` in it.
+
+    Rows that it has already are replaced and keep their keys; new ones continue its numbering.
+    """
     spec = S.STAR_SPECS[name]
     key, natural = spec.key[0], R.natural_key(name)
     columns = [c for c in spec.columns if c != key]
-    known = rows.select(*columns).join(current.select(natural, key), natural, "left")
+    keys = matching(current.select(natural, key), rows, natural)
+    found = rows.select(*columns).join(keys, natural, "left")
+    known = staged(found.where(F.col(key).isNotNull()), "known")
     last = current.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).first()[0]
-    new = with_surrogate_key(known.where(F.col(key).isNull()).select(*columns), [natural, *[c for c in columns if c != natural]], key)
-    kept = known.where(F.col(key).isNotNull())
-    return conform(kept.unionByName(new.withColumn(key, F.col(key) + last)), spec)
+    new = with_surrogate_key(found.where(F.col(key).isNull()).select(*columns), [natural, *[c for c in columns if c != natural]], key)
+    kept = current.join(known.select(key), key, "left_anti")
+    return conform(kept.unionByName(known).unionByName(new.withColumn(key, F.col(key) + last)), spec)
 
 
-def _dimension_rows(src: Sources, delivered: Sources, star: Star) -> dict[str, DataFrame]:
-    """What each dimension must hold after the delivery, without keys."""
+def _extended_dimensions(src: Sources, delivered: Sources, star: Star) -> Iterator[tuple[str, DataFrame]]:
+    """Every dimension as it must be after the delivery."""
     english = src.translation.select("product_category_name", "product_category_name_english")
-    types = star.d_payment_type.select("payment_type").union(delivered.payments.select("payment_type"))
-    return {
-        "d_date": D.dim_date(src.orders),
-        "d_customer": src.customers,
-        "d_seller": src.sellers,
-        "d_product": src.products.join(english, "product_category_name", "left"),
-        "d_payment_type": types.where("payment_type is not null").distinct(),
-    }
+    translated = lambda products: products.join(english, "product_category_name", "left")
+    types = delivered.payments.select("payment_type").where("payment_type is not null").distinct()
+    yield "d_date", conform(D.dim_date(src.orders), S.D_DATE)
+    yield "d_customer", extended_dimension(star.d_customer, matching(src.customers, delivered.customers, "customer_id"), "d_customer")
+    yield "d_seller", extended_dimension(star.d_seller, matching(src.sellers, delivered.sellers, "seller_id"), "d_seller")
+    # A translation may arrive after its products.
+    products = translated(star.d_product.drop("product_category_name_english"))
+    yield "d_product", extended_dimension(products, translated(matching(src.products, delivered.products, "product_id")), "d_product")
+    yield "d_payment_type", extended_dimension(star.d_payment_type, types, "d_payment_type")
 
 
-def touched_orders(src: Sources, delivered: Sources, star: Star, dates: DataFrame) -> DataFrame:
+def _added(dims: Dimensions, star: Star, name: str) -> DataFrame:
+    """The rows that a dimension did not have before: their keys follow its last one."""
+    key = S.STAR_SPECS[name].key[0]
+    last = getattr(star, name).select(F.coalesce(F.max(key), F.lit(0))).scalar()
+    return getattr(dims, name).where(F.col(key) > last)
+
+
+def touched_orders(src: Sources, delivered: Sources, star: Star, dims: Dimensions) -> DataFrame:
     """Ids of all orders whose facts the delivery can change.
 
     These are the orders that its rows belong to; those that a new version of a review
     takes the review from; those that name a customer, seller or product that has only
     now arrived; and those with a date that the calendar has only now reached.
     """
-    new_days = dates.join(star.d_date, "date_key", "left_anti").select("date")
-    missing = {
-        "customer_id": delivered.customers.join(star.d_customer, "customer_id", "left_anti"),
-        "seller_id": delivered.sellers.join(star.d_seller, "seller_id", "left_anti"),
-        "product_id": delivered.products.join(star.d_product, "product_id", "left_anti"),
-    }
+    new_days = dims.d_date.join(star.d_date, "date_key", "left_anti").select("date")
     parts = [df.select("order_id") for df in (delivered.orders, delivered.items, delivered.payments, delivered.reviews)]
-    parts.append(src.reviews.join(delivered.reviews.select("review_id").distinct(), "review_id", "left_semi").select("order_id"))
-    parts.append(src.orders.join(missing["customer_id"], "customer_id", "left_semi").select("order_id"))
-    for column in ("seller_id", "product_id"):
-        parts.append(src.items.join(missing[column], column, "left_semi").select("order_id"))
+    for df, wanted, column in (
+        (src.reviews, delivered.reviews, "review_id"),
+        (src.orders, _added(dims, star, "d_customer"), "customer_id"),
+        (src.items, _added(dims, star, "d_seller"), "seller_id"),
+        (src.items, _added(dims, star, "d_product"), "product_id"),
+    ):
+        parts.append(matching(df.select("order_id", column), wanted, column).select("order_id"))
     for df, column in (
         (src.orders, "order_delivered_customer_date"),
         (src.orders, "order_estimated_delivery_date"),
@@ -96,9 +112,9 @@ def touched_orders(src: Sources, delivered: Sources, star: Star, dates: DataFram
 
 def _of_orders(src: Sources, orders: DataFrame) -> Sources:
     """The rows that the facts of ``orders`` are made from."""
-    own = lambda df: df.join(orders, "order_id", "left_semi")
+    own = lambda df: matching(df, orders, "order_id")
     # A review counts for an order only if no later version of it belongs to another.
-    versions = src.reviews.join(own(src.reviews).select("review_id").distinct(), "review_id", "left_semi")
+    versions = matching(src.reviews, own(src.reviews.select("order_id", "review_id")), "review_id")
     return Sources(orders=own(src.orders), items=own(src.items), payments=own(src.payments), reviews=versions)
 
 
@@ -107,8 +123,8 @@ def _replace_orders(spark: SparkSession, target: str, name: str, touched: DataFr
     path = store.current_version(spark, target, name)
     layout = T.StructType([*S.STAR_SPECS[name].schema.fields, T.StructField(P.FACT_MONTH, T.DateType())])
     stored = spark.read.schema(layout).parquet(path)
-    facts = staged(facts.select("*", P.fact_month()), name)
-    before = stored.join(touched, "order_id", "left_semi")
+    facts = facts.select("*", P.fact_month())
+    before = matching(stored, touched, "order_id")
     now, then = (df.groupBy("order_id", P.FACT_MONTH).agg(_row_sum(df).alias(n)) for df, n in ((facts, "now"), (before, "then")))
     differs = ~F.col("now").eqNullSafe(F.col("then"))
     changed = staged(now.join(then, ["order_id", P.FACT_MONTH], "full").where(differs).select("order_id", P.FACT_MONTH), "changed")
@@ -131,19 +147,23 @@ def extend_star(spark: SparkSession, src: Sources, delivered: Sources, target: s
     that was stopped is finished by running it again.
     """
     star = P.read_star(spark, target)
-    dims = {}
-    for name, rows in _dimension_rows(src, delivered, star).items():
-        current = getattr(star, name)
-        extended = conform(rows, S.STAR_SPECS[name]) if name == "d_date" else extended_dimension(current, rows, name)
-        dims[name] = staged(extended, name)
-    touched = touched_orders(src, delivered, star, dims["d_date"])
-    found = star_from_dimensions(_of_orders(src, touched), Dimensions(**dims), staged)
-    facts = {name: getattr(found, name) for name in P.FACTS}
-    if broken := P.broken_rules(R.violations(dims | facts)):
-        raise ConstraintViolation(", ".join(broken))
-    for name, df in dims.items():
-        if not _same_rows(df, getattr(star, name)):
-            store.write_table(df, target, name)
+    pending: dict[str, str] = {}
+    dims: dict[str, DataFrame] = {}
+    try:
+        for name, rows in _extended_dimensions(src, delivered, star):
+            pending[name] = store.write_pending(rows, target, name)
+            dims[name] = spark.read.schema(S.STAR_SPECS[name].schema).parquet(pending[name])
+        touched = touched_orders(src, delivered, star, Dimensions(**dims))
+        found = star_from_dimensions(_of_orders(src, touched), Dimensions(**dims), staged)
+        facts = {name: getattr(found, name) for name in P.FACTS}
+        if broken := P.broken_rules(R.violations(dims | facts)):
+            raise ConstraintViolation(", ".join(broken))
+        changed = [name for name, df in dims.items() if not _same_rows(df, getattr(star, name))]
+    except BaseException:
+        P.discard_all(spark, pending)
+        raise
+    for name, path in pending.items():
+        store.publish(spark, path) if name in changed else store.discard(spark, path)
     for name, df in facts.items():
         log.info("%s: %d months written", name, _replace_orders(spark, target, name, touched, df))
     return P.read_star(spark, target)

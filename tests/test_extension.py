@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from datasets import data_dir
+from ordermart.operators.matching import matching, maybe_matching
 from ordermart.plans import pipelines as P
-from ordermart.plans.extension import extend_star
+from ordermart.plans.extension import _of_orders, extend_star
 from ordermart.sources import store
 from ordermart.sources.tables import Sources, read_sources
 
@@ -70,3 +71,30 @@ def test_ends_equal_to_a_new_build_with_all_keys_kept(spark, deliveries, tmp_pat
 
     extend_star(spark, src, second, target)
     assert {name: files(spark, target, name) for name in new_files} == new_files
+
+
+def test_rows_are_picked_by_key_before_they_are_shuffled(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") % 10 > 0, F.md5(F.floor(F.col("id") / 2).cast("string"))).alias("key"), "id")
+    few = spark.range(50_000).where("id % 100 = 7").select(F.md5(F.col("id").cast("string")).alias("key"))
+    wanted = few.union(few).union(spark.createDataFrame([(None,), ("unknown",)], "key string"))
+    want = {(i,) for i in range(100_000) if i // 2 % 100 == 7 and i % 10 > 0}
+    got = matching(rows, wanted, "key").select("id").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert maybe_matching(rows, wanted, "key").count() < 2 * len(want)
+    assert matching(rows, wanted.limit(0), "key").count() == 0
+    assert matching(rows, rows, "key").count() == 90_000
+
+
+def test_facts_of_few_orders_do_not_shuffle_all_source_rows(spark):
+    src = read_sources(spark, data_dir("sf0.01"))
+    few = src.orders.where(F.crc32("order_id") % 50 == 0).select("order_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Without broadcasts of small tables, as when all of them are large.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for df in (_of_orders(src, few).orders, _of_orders(src, few).items, _of_orders(src, few).payments, _of_orders(src, few).reviews):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            rows_side = plan.split("Exchange hashpartitioning")[1]
+            assert "BroadcastHashJoin" in rows_side
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
